@@ -85,6 +85,18 @@ def roc_points(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def roc_corners(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ROC curve without the points that are left by the same step as they are reached by.
+
+    Such a point lies on the line between its neighbours, so the curve and its area stay the same.
+    """
+    step = F.struct("returns", "kept")
+    # Each step is listed under the point that it reaches and under the one that it leaves.
+    ends = F.explode(F.array(F.col("values_so_far") - 1, "values_so_far")).alias("point_no")
+    passed_through = ranked.select(*by, ends, step.alias("step")).groupBy(*by, "point_no", "step").count()
+    return roc_points(ranked, by).join(passed_through.where("count = 2"), [*by, "point_no"], "left_anti")
+
+
 def mark_best_model(metrics: DataFrame, tie_break: Column | str = "model") -> DataFrame:
     """Add ``is_best``, true for the one model with the highest F1."""
     best = metrics.agg(F.min_by("model", F.struct(-F.col("f1"), tie_break))).scalar()

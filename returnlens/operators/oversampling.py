@@ -5,7 +5,6 @@ differ in how many new rows each minority row gets. Text codes are interpolated
 """
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -13,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnlens.functions.common import total
 from returnlens.functions.draws import DEFAULT_SEED, Draws
 from returnlens.operators.classes import ClassSizes
 from returnlens.operators.joins import join_for, lookup_join
@@ -92,7 +92,7 @@ class Oversampler:
         """
         ids = self.minority.select("transaction_id")
         places = shuffle_rows(ids, [], Draws(self.seed, "transaction_id").bits("place"), ["transaction_id"])
-        numbers = self.rows.sparkSession.range(1, self.n_smote_rows() + 1).toDF("copy_no")
+        numbers = self.rows.sparkSession.range(1, self._rows_added("smote") + 1).toDF("copy_no")
         drawn = numbers.withColumn("place", Draws(self.seed, "copy_no").integer("base", 0, self.sizes.minority - 1))
         starts = lookup_join(drawn, materialize(places.drop("group_size")), ["place"])
         return self._interpolate(starts, "smote")
@@ -109,22 +109,22 @@ class Oversampler:
         )
         return self._interpolate(starts, "adasyn")
 
-    def n_smote_rows(self) -> int:
-        return self.sizes.shortfall if self.sizes.minority > 1 else 0
-
-    def n_adasyn_rows(self) -> int:
-        return (self.allocation.agg(F.sum("n_synthetic")).first()[0] or 0) if self.sizes.minority > 1 else 0
-
-    def class_report(self, added: Mapping[str, int]) -> DataFrame:
-        """The class sizes before oversampling, and after each method that adds so many rows."""
+    def class_report(self, *methods: str) -> DataFrame:
+        """The class sizes before oversampling, and after each of the methods ``smote`` and ``adasyn``."""
+        added = {"original": 0} | {method: self._rows_added(method) for method in methods}
         label = self.sizes.minority_label
         stages = [
             (stage, self.sizes.kept + count * (1 - label), self.sizes.returned + count * label, count)
-            for stage, count in {"original": 0, **added}.items()
+            for stage, count in added.items()
         ]
         schema = "stage string, n_kept bigint, n_returned bigint, n_synthetic bigint"
         return literal_table(self.rows.sparkSession, stages, schema)
 
+    def _rows_added(self, method: str) -> int:
+        if self.sizes.minority < 2:
+            return 0
+        return self.sizes.shortfall if method == "smote" else self.allocation.agg(total("n_synthetic")).first()[0]
+
     def _interpolate(self, starts: DataFrame, method: str) -> DataFrame:
         """For each ``ROW_KEY``, draw a ``neighbour_id`` and a ``gap``, and go that far towards it."""
         draws = Draws(self.seed, *ROW_KEY)

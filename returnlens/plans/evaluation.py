@@ -30,6 +30,11 @@ def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None
     return comparison
 
 
+def model_metric_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per model and metric, the form in which a comparison chart takes them."""
+    return evaluation.metric_values(evaluation.all_metrics(_scores(spark, data_dir), _BY_MODEL))
+
+
 def metrics_vs_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the best model on each metric reaches that metric's target."""
     metrics = evaluation.all_metrics(_scores(spark, data_dir), _BY_MODEL)
@@ -41,6 +46,11 @@ def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_points(evaluation.rank_scores(_scores(spark, data_dir), _BY_MODEL), _BY_MODEL)
 
 
+def roc_curve_corners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model's ROC curve in fewer points, for drawing: straight runs keep only their ends."""
+    return evaluation.roc_corners(evaluation.rank_scores(_scores(spark, data_dir), _BY_MODEL), _BY_MODEL)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's confusion counts and metrics at the thresholds from 10% to 90%."""
     return evaluation.sweep_thresholds(_scores(spark, data_dir), _BY_MODEL).select(*_SWEEP_COLUMNS)

@@ -52,6 +52,12 @@ def stratified_split(
     return split
 
 
+def split_sizes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The size, share and return rate of the training and the test side, without storing the split."""
+    outcomes = features.usable_outcomes(read_transactions(spark, data_dir))
+    return classes.split_report(classes.hold_out(outcomes, seed=seed))
+
+
 def stratified_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Deal the usable transactions into five and into three folds that keep the return rate."""
     return classes.deal_folds(features.usable_outcomes(read_transactions(spark, data_dir)), [5, 3], seed=seed)

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from returnlens.functions.draws import DEFAULT_SEED
 from returnlens.operators import distributions, quality, rates, synthetic
 from returnlens.operators.ordering import date_order, sort_evenly
+from returnlens.plans.validation import validate
 from returnlens.schema import NUMERIC_FEATURES
+from returnlens.sources import settings
 from returnlens.sources.csv_files import write_reports
 from returnlens.sources.tables import read_table
 from returnlens.workspace import materialize, output_folder
@@ -33,3 +35,12 @@ def synthetic_transaction_table(
         },
     )
     return transactions
+
+
+def validate_synthetic_data(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Draw a customer base and its purchases, and check that they pass validation before anyone uses them."""
+    transactions = materialize(synthetic.draw_transactions(synthetic_customer_base(spark, data_dir, seed), seed))
+    folder = output_folder(spark, output_dir, "synthetic-validation")
+    return validate(transactions, settings.feature_ranges(spark, data_dir), synthetic.BASE_RETURN_RATES, folder)

@@ -6,6 +6,7 @@ therefore optimistic and only ranks settings; quality is what the held-out rows
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ from returnlens.sources.csv_files import write_reports
 from returnlens.sources.tables import literal_table, read_transactions
 from returnlens.workspace import materialize, output_folder
 
+STANDARD_FOREST = RandomForest(n_trees=150, max_depth=12)
+STANDARD_BOOSTING = Boosting(n_rounds=100, max_depth=3, learning_rate=0.1)
+
 
 def train_and_compare(
     transactions: DataFrame,
@@ -47,14 +51,11 @@ def train_and_compare(
     marked = evaluation.mark_best_model(metrics.fillna(0, ["n", *CONFUSION_COUNTS, *COUNT_METRICS]), "listed")
     comparison = materialize(_test_report(marked, "model", "roc_auc", "is_best"))
 
-    def class_counts() -> DataFrame:
-        return oversampler.class_report({"smote": oversampler.n_smote_rows(), "adasyn": oversampler.n_adasyn_rows()})
-
     write_reports(
         spark,
         folder,
         {
-            "class_counts": class_counts,
+            "class_counts": lambda: oversampler.class_report("smote", "adasyn"),
             "feature_importances": lambda: _importances(spark, classifiers),
             "row_usage": features.row_usage(transactions),
             "split_sizes": classes.split_report(data.rows),
@@ -113,21 +114,29 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, grid: Grid = LOGIS
 
 
 def random_forest_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: RandomForest = STANDARD_FOREST,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train and save a class-weighted forest of 150 trees, and score training and held-out rows."""
+    """Train and save a class-weighted random forest, and score training and held-out rows."""
     data = SplitData.of(read_transactions(spark, data_dir), seed)
-    forest = RandomForest().fit(TrainingSet.of(data.train), seed)
+    forest = learner.fit(TrainingSet.of(data.train), seed)
     return _save_and_score(data, forest, output_folder(spark, output_dir, "forest"))
 
 
 def boosted_trees_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: Boosting = STANDARD_BOOSTING,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train and save 100 boosted trees with returns weighted up, and score training and held-out rows."""
+    """Train and save boosted trees with returns weighted up, and score training and held-out rows."""
     data = SplitData.of(read_transactions(spark, data_dir), seed)
     training = TrainingSet.of(data.train)
-    boosted = Boosting(return_weight=training.sizes.kept_per_return).fit(training, seed)
+    boosted = replace(learner, return_weight=training.sizes.kept_per_return).fit(training, seed)
     return _save_and_score(data, boosted, output_folder(spark, output_dir, "boosting"))
 
 
@@ -152,11 +161,15 @@ def boosted_trees_grid_search(
     return _search_report(spark, data_dir, output_dir, grid).drop("return_weight")
 
 
-def feature_importances(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def feature_importances(
+    spark: SparkSession,
+    data_dir: str,
+    learners: Sequence[Learner] = (STANDARD_FOREST, STANDARD_BOOSTING),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """The ten features ranked by how much a forest and a boosted model of all usable rows use them."""
     _, matrix = features.standardize(read_transactions(spark, data_dir))
     training = TrainingSet.of(matrix)
-    learners = (RandomForest(), Boosting())
     fitted = map_concurrently(spark, lambda learner: (learner.name, learner.fit(training, seed)), learners)
     return _importances(spark, dict(fitted))
 

@@ -9,6 +9,7 @@ from returnlens.concurrency import map_concurrently
 from returnlens.operators import csv_records
 from returnlens.sources.files import list_names
 from returnlens.sources.tables import literal_table, stream_table
+from returnlens.sources.text_lines import number_lines, stream_text_blocks
 from returnlens.streaming.sinks import run_batches
 from returnlens.workspace import output_folder
 
@@ -32,6 +33,12 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     return _load_stream(lines, output_folder(spark, output_dir, "live-ingest"), lambda arrived: arrived)
 
 
+def stream_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the raw CSV exports that arrive in a folder, each once, and return the ledger per file."""
+    blocks = stream_text_blocks(spark, csv_dir)
+    return _load_stream(blocks, output_folder(spark, output_dir, "live-ingest"), number_lines)
+
+
 def _load_stream(stream: DataFrame, folder: str, as_lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append every batch to the tables as a partition of its own, which a replay overwrites."""
     spark = stream.sparkSession
