@@ -14,12 +14,6 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def pearson(x: str, y: str) -> Column:
-    """Aggregate: the correlation of two columns without nulls; null if either is constant."""
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
-
-
 def two_sided_p_value(z: Column) -> Column:
     """Twice the standard normal tail above ``z``: at most 1, and 0 where it underflows."""
     erfc = F.java_method(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), z / math.sqrt(2))

@@ -84,9 +84,8 @@ class Forest(Classifier):
         return cls(spark.read.parquet(f"{path}/nodes"), Part(**json.loads(read_text(spark, f"{path}/part.json"))))
 
     def importances(self) -> dict[str, float]:
-        weight = F.col("stats")[0] + F.col("stats")[1]
-        splits = self.nodes.where((F.col("gain") > 0) & (F.col("n_rows") >= self.part.min_split))
-        per_tree = splits.groupBy("tree", "feature").agg(F.sum(F.col("gain") * weight).alias("decrease"))
+        splits = self.nodes.where((F.col("decrease") > 0) & (F.col("n_rows") >= self.part.min_split))
+        per_tree = splits.groupBy("tree", "feature").agg(F.sum("decrease").alias("decrease"))
         share_of_tree = F.col("decrease") / F.sum("decrease").over(Window.partitionBy("tree"))
         shares = dict(per_tree.withColumn("share", share_of_tree).groupBy("feature").sum("share").collect())
         whole = sum(shares.values()) or 1.0

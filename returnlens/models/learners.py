@@ -7,7 +7,8 @@ from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import ClassVar
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from returnlens.models.classifiers import BaseRate, BoostedTrees, Classifier, Fo
 from returnlens.models.training_data import TrainingSet
 from returnlens.models.trees import Part, node_table, with_tree_sums
 from returnlens.operators.classes import weight_of_returns
+from returnlens.schema import FEATURES
 from returnlens.workspace import new_folder
 
 # A forest is grown in groves that could have about this many nodes each.
@@ -101,19 +103,22 @@ class RandomForest(Learner):
     def _fit(self, training: TrainingSet, seed: int) -> Forest:
         """Grow the trees in groves, side by side, and store each grove as soon as it is done.
 
-        Spark ML ships the trees so far with every task, which makes one large fit slow and memory-bound.
+        One fit of the whole forest would hold all its nodes in one process. The trees are regression
+        trees: on a 0/1 outcome, variance picks the same splits as Gini impurity, at a lower cost.
         """
         spark = training.vectors.sparkSession
         weighted = training.vectors.withColumn("weight", training.sizes.balanced_weight())
         folder = new_folder(spark, "groves")
 
         def grow(trees: range) -> str:
-            estimator = RandomForestClassifier(
+            estimator = RandomForestRegressor(
                 labelCol="returned",
                 weightCol="weight",
                 numTrees=len(trees),
                 maxDepth=self.max_depth,
-                featureSubsetStrategy="sqrt",
+                featureSubsetStrategy=str(math.isqrt(len(FEATURES))),
+                # Otherwise every task of every level is sent all the trees so far.
+                cacheNodeIds=True,
                 # Spark adds the partition number to the seed, so the groves' seeds must lie far apart.
                 seed=seed + trees.start * 1_000_003,
             )
@@ -122,10 +127,7 @@ class RandomForest(Learner):
 
         saved = spark.read.parquet(*map_concurrently(spark, grow, self._groves(training.sizes.total)))
         first_tree = F.regexp_extract("_metadata.file_path", r"/(\d+)/data/[^/]+$", 1).cast("int")
-        kept, returned = F.col("nodeData.impurityStats")[0], F.col("nodeData.impurityStats")[1]
-        # A tiny training set can leave a tree's sample empty. Such a tree abstains.
-        share_returned = F.coalesce(F.try_divide(returned, kept + returned), F.lit(0.5))
-        return Forest(node_table(saved, first_tree + F.col("treeID"), share_returned), self.part)
+        return Forest(node_table(saved, first_tree + F.col("treeID")), self.part)
 
     def _groves(self, n_rows: int) -> list[range]:
         nodes = self.n_trees * min(2 ** (self.max_depth + 1), n_rows)
@@ -182,8 +184,8 @@ class Boosting(Learner):
         model = max(family, key=lambda setting: setting.n_rounds)._fit(training, seed).model
         folder = new_folder(rows.sparkSession, "boosted-trees")
         model.save(folder)
-        contribution = F.col("nodeData.prediction") * F.get(F.lit(model.treeWeights), "treeID")
-        nodes = node_table(rows.sparkSession.read.parquet(f"{folder}/data"), F.col("treeID"), contribution)
-        summed = with_tree_sums(rows, nodes, [Part(setting.n_rounds, setting.max_depth) for setting in family])
+        nodes = node_table(rows.sparkSession.read.parquet(f"{folder}/data"), F.col("treeID"))
+        weighted = nodes.withColumn("value", F.col("value") * F.get(F.lit(model.treeWeights), "tree"))
+        summed = with_tree_sums(rows, weighted, [Part(setting.n_rounds, setting.max_depth) for setting in family])
         # Spark's boosted trees add up to half the log odds.
         return summed.withColumn("scores", F.transform("sums", lambda margin: logistic(2 * margin)))

@@ -31,10 +31,13 @@ class Part(NamedTuple):
     min_split: int = 2
 
 
-def node_table(saved_nodes: DataFrame, tree: Column, value: Column) -> DataFrame:
-    """Flatten the ``data`` table of a saved Spark ML ensemble. A leaf is its own two children."""
+def node_table(saved_nodes: DataFrame, tree: Column) -> DataFrame:
+    """Flatten the ``data`` table of a saved Spark ML ensemble of regression trees.
+
+    A leaf is its own two children. ``decrease`` is the weighted impurity that a node's split removes.
+    """
     node = F.col("nodeData")
-    is_leaf = node["leftChild"] < 0
+    is_leaf, weight = node["leftChild"] < 0, node["impurityStats"][0]
     return saved_nodes.select(
         tree.alias("tree"),
         node["id"].alias("node"),
@@ -43,9 +46,8 @@ def node_table(saved_nodes: DataFrame, tree: Column, value: Column) -> DataFrame
         F.when(is_leaf, 0).otherwise(node["split"]["featureIndex"]).alias("feature"),
         F.when(is_leaf, 0.0).otherwise(node["split"]["leftCategoriesOrThreshold"][0]).alias("threshold"),
         node["rawCount"].alias("n_rows"),
-        F.when(is_leaf, 0.0).otherwise(node["gain"]).alias("gain"),
-        node["impurityStats"].alias("stats"),
-        value.alias("value"),
+        F.when(is_leaf, 0.0).otherwise(node["gain"] * weight).alias("decrease"),
+        node["prediction"].alias("value"),
     )
 
 
@@ -70,7 +72,7 @@ def _tree_groups(nodes: DataFrame) -> Iterator[tuple[int, int]]:
 
 
 def _add_trees(rows: DataFrame, nodes: DataFrame, parts: Sequence[Part]) -> DataFrame:
-    trees = rows.sparkSession.sparkContext.broadcast(_split_by_tree(nodes.drop("gain", "stats").toArrow()))
+    trees = rows.sparkSession.sparkContext.broadcast(_split_by_tree(nodes.drop("decrease").toArrow()))
 
     @F.arrow_udf("array<double>")
     def add(vectors: pa.Array, sums: pa.Array) -> pa.Array:

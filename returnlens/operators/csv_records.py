@@ -3,7 +3,7 @@
 Lines have the columns ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnlens.functions.csv_fields import INTEGER_PATTERN, NUMBER_PATTERN, parse_field, split_fields
@@ -15,6 +15,11 @@ from returnlens.workspace import materialize
 INDEXED_HEADER_START = ",transaction_id,"
 
 
+def _once(costly: Column) -> Column:
+    """The same value, out of a generator. The optimizer would otherwise copy it into every filter on it."""
+    return F.explode(F.array(costly))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields``, null if its quoting is broken, and whether it ``is_skipped``.
 
@@ -24,12 +29,12 @@ def split_lines(lines: DataFrame) -> DataFrame:
     indexed_files = lines.where(line.startswith(INDEXED_HEADER_START)).select("file_name").distinct()
     flags = materialize(indexed_files.withColumn("has_index", F.lit(True)))
     flagged = lookup_join(lines, flags, ["file_name"], "left")
-    # Coming out of a generator, the split is done once per line instead of once per use of a field.
-    split = flagged.withColumn("all_fields", F.explode(F.array(split_fields(line))))
+    split = flagged.withColumn("all_fields", _once(split_fields(line)))
     without_index = F.slice("all_fields", 2, F.size("all_fields"))
     fields = F.when(F.col("has_index"), without_index).otherwise(F.col("all_fields"))
     is_header = F.get("fields", 0).eqNullSafe(TRANSACTION_COLUMNS[0])
-    return split.select(*lines.columns, fields.alias("fields")).withColumn("is_skipped", (line == "") | is_header)
+    records = split.select(*lines.columns, _once(fields).alias("fields"))
+    return records.withColumn("is_skipped", (line == "") | is_header)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     status = F.when(F.col("is_skipped"), "skipped").when(F.isnull("reason"), "accepted").otherwise("rejected")
     return (
-        typed.withColumn("unreadable", unreadable)
+        typed.withColumn("unreadable", _once(unreadable))
         .withColumn("reason", reason)
         .withColumns({"status": status, "bad_column": F.when(F.col("reason") == "bad_value", F.col("unreadable"))})
         .drop("fields", "is_skipped", "unreadable")

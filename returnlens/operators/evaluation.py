@@ -133,6 +133,9 @@ def sweep_thresholds(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     bins = scores.groupBy(*by, percent_reached("score").alias("reached")).agg(
         F.sum(is_return).alias("returns"), F.sum(1 - is_return).alias("kept")
     )
+    if not by:
+        # Without groups there is one sweep, even if there are no scores.
+        bins = bins.union(literal_table(scores.sparkSession, [(0, 0, 0)], bins.schema))
     thresholds = F.sequence(F.lit(LOWEST_THRESHOLD), F.lit(HIGHEST_THRESHOLD))
     best_first = Window.partitionBy(*by).orderBy(F.desc("f1"), "threshold_pct")
     return (

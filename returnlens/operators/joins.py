@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnlens.session import shuffle_partitions
+
 BROADCAST_BYTES = 32 * 2**20
 
 # A key is salted if it may hold this share of the rows, which at most a thousand keys can.
@@ -14,9 +16,10 @@ Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join with a table that has at most one row per key.
+    """An inner, left, semi or anti join with a table that has one row per key, or a fixed few.
 
-    ``lookup`` is read twice, once to measure it, so materialize one that is costly to compute.
+    ``lookup`` is read once more to measure it, and if it is large, ``facts`` to find their hot keys.
+    So materialize a side that is costly to compute.
     """
     return join_for(lookup)(facts, lookup, on, how)
 
@@ -39,10 +42,11 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     The salt is the partition that a row comes from. Unlike a hash of the row it also separates exact
     copies, and unlike a random number it is the same when a task is retried.
     """
+    if facts.select(*on).dtypes != lookup.select(*on).dtypes:
+        raise TypeError(f"The join keys {list(on)} must have the same types on both sides to hash alike.")
     key = F.xxhash64(*on)
     hot_keys = facts.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    shuffle_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key.isin(hot_keys), shuffle_partitions).otherwise(1)
+    salts = F.when(key.isin(hot_keys), shuffle_partitions(facts.sparkSession)).otherwise(1)
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from returnlens.session import shuffle_partitions
 from returnlens.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -22,8 +23,13 @@ def date_order() -> list[Column]:
 
 
 def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
-    """A total sort in which even a long run of equal rows is spread over several partitions."""
-    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
+    """A total sort in which even a long run of equal rows is spread over several partitions.
+
+    Their number is fixed, because equal rows compress so well that Spark would merge them again.
+    """
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    ranges = sourced.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_source")
+    return ranges.sortWithinPartitions(*order).drop("_source")
 
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
@@ -67,8 +73,7 @@ def shuffle_rows(rows: DataFrame, by: Sequence[str], random_bits: Column, key: S
     The order is that of ``random_bits``, a 64-bit hash of the unique ``key``. Its leading bits cut
     even slices as they are, so nothing needs to be sampled or stored.
     """
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_bits = (16 * shuffle_partitions).bit_length()
+    slice_bits = (16 * shuffle_partitions(rows.sparkSession)).bit_length()
     sliced = rows.withColumns({"_bits": random_bits, _SLICE: F.shiftright(random_bits, 64 - slice_bits)})
     counted = _accumulate(sliced, by, ["_bits", *key], {"_rows": F.lit(1)})
     return counted.select(

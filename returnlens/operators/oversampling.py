@@ -65,9 +65,7 @@ class Oversampler:
         ``n_synthetic`` is null if no minority row has a majority neighbour.
         """
         is_minority = F.col("returned") == self.sizes.minority_label
-        nearest = materialize(
-            nearest_neighbours(self.rows, "transaction_id", Z_FEATURES, self.k, is_minority, self.reach)
-        )
+        nearest = nearest_neighbours(self.rows, "transaction_id", Z_FEATURES, self.k, is_minority, self.reach)
         outcomes = self.rows.select(F.col("transaction_id").alias("neighbour_id"), "returned")
         surrounded = materialize(
             lookup_join(nearest, outcomes, ["neighbour_id"])
@@ -130,7 +128,7 @@ class Oversampler:
         draws = Draws(self.seed, *ROW_KEY)
         position = draws.integer(f"{method}:neighbour", 1, min(self.k, self.sizes.minority - 1)).cast("int")
         drawn = starts.select(*ROW_KEY, position.alias("position"), draws.uniform(f"{method}:gap").alias("gap"))
-        paired = lookup_join(drawn, self.neighbours.drop("distance"), ["transaction_id", "position"])
+        paired = materialize(lookup_join(drawn, self.neighbours.drop("distance"), ["transaction_id", "position"]))
 
         bases = self.minority.select("transaction_id", "returned", *Z_FEATURES)
         ends = bases.drop("returned").toDF("neighbour_id", *[f"end_{name}" for name in Z_FEATURES])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from returnlens.functions.common import total
 from returnlens.operators.distributions import feature_values, for_every_feature, pairs_won_by_returns
+from returnlens.sources.tables import literal_table
 
 # A theta sketch of 2**14 hashes is exact up to that many values and has a 0.8% standard error beyond.
 DISTINCT_SKETCH_BITS = 14
@@ -30,7 +31,7 @@ def distinct_customers(transactions: DataFrame, features: Sequence[str]) -> Data
         .where(F.isnotnull("level"))
     )
     # A row without a customer adds to no count, but gives even an empty table its overall row.
-    overall = transactions.sparkSession.range(1).select(F.lit("all").alias("feature"), F.lit("all").alias("level"))
+    overall = literal_table(transactions.sparkSession, [("all", "all")], "feature string, level string")
     sketch = F.theta_sketch_agg("customer_id", DISTINCT_SKETCH_BITS)
     return (
         levels.unionByName(overall, allowMissingColumns=True)

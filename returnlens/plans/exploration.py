@@ -42,7 +42,7 @@ def explore(transactions: DataFrame, folder: str) -> DataFrame:
             "stats_by_outcome": lambda: distributions.stats_by_outcome(values),
             "rank_tests": lambda: distributions.mann_whitney(values, PROFILED_FEATURES),
             "rates_by_level": lambda: rates.rates_by_level(counts),
-            "overview": quality.overview(transactions),
+            "overview": quality.overview(transactions).drop("n_transaction_ids"),
             "column_types": literal_table(spark, transactions.dtypes, "column_name string, data_type string"),
             "first_rows": top_rows(transactions, date_order(), PREVIEW_ROWS),
             "class_balance": rates.class_balance(counts),

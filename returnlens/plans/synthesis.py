@@ -29,7 +29,7 @@ def synthetic_transaction_table(
         output_folder(spark, output_dir, "synthetic"),
         {
             "transactions_csv": sort_evenly(transactions, date_order()),
-            "overview": quality.overview(transactions),
+            "overview": quality.overview(transactions).drop("n_transaction_ids"),
             "category_rates": rates.rates_against_targets(by_category, synthetic.BASE_RETURN_RATES),
             "numeric_summary": lambda: distributions.describe(transactions, [*NUMERIC_FEATURES, "returned"]),
         },

@@ -9,6 +9,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # No stream ever forgets a key, so their state belongs on disk rather than on the heap.
@@ -22,3 +23,7 @@ SETTINGS = {
 def build_session(app_name: str = "returnlens", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and shared folder come from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

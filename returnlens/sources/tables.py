@@ -34,9 +34,11 @@ def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     return spark.read.parquet(f"{data_dir}/{name}.parquet").schema
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, split_backlog: bool = True) -> DataFrame:
     """The input table ``name`` as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if split_backlog:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A plain path must be a folder; a glob also matches a table that is a single file.
     return nan_to_null(reader.parquet(f"{data_dir}/{{{name}}}.parquet"))
 

@@ -27,9 +27,10 @@ _TABLES = {
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exports that arrive in the table of export lines, and return the ledger per file.
 
-    Each delivery must hold whole exports, because a header decides how all lines of its file are read.
+    A header decides how all lines of its file are read, so an export must arrive whole between two
+    calls, and what has arrived is loaded as one batch.
     """
-    lines = stream_table(spark, data_dir, "csv_export_lines")
+    lines = stream_table(spark, data_dir, "csv_export_lines", split_backlog=False)
     return _load_stream(lines, output_folder(spark, output_dir, "live-ingest"), lambda arrived: arrived)
 
 

@@ -3,8 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +55,9 @@ def test_logistic_coefficients_are_the_optimum(spark, request, tables):
 
 def test_a_stored_tree_scores_and_ranks_features_as_spark_ml_does(data, training):
     weighted = training.vectors.withColumn("weight", training.sizes.balanced_weight())
-    options = {"labelCol": "returned", "weightCol": "weight", "featureSubsetStrategy": "sqrt"}
-    native = RandomForestClassifier(numTrees=1, maxDepth=9, seed=5, **options).fit(weighted)
-    expected = native.transform(with_vectors(data.test)).withColumn("score", vector_to_array("probability")[1])
+    options = {"labelCol": "returned", "weightCol": "weight", "predictionCol": "score", "featureSubsetStrategy": "3"}
+    native = RandomForestRegressor(numTrees=1, maxDepth=9, seed=5, **options).fit(weighted)
+    expected = native.transform(with_vectors(data.test))
     forest = RandomForest(n_trees=1, max_depth=9).fit(training, seed=5)
     np.testing.assert_allclose(by_id(forest.score(data.test), "score"), by_id(expected, "score"))
     np.testing.assert_allclose(list(forest.importances().values()), native.featureImportances.toArray())
@@ -70,7 +69,7 @@ def test_parts_of_a_forest_stop_where_their_settings_say(data, training, monkeyp
     parts = [trees.Part(10, 7), trees.Part(4, 7, min_split=60), trees.Part(10, 2)]
     summed = trees.with_tree_sums(data.test, nodes, parts).collect()
     stored = {(node.tree, node.node): node for node in nodes.collect()}
-    assert len({(stored[tree, 0].n_rows, stored[tree, 0].gain) for tree in range(10)}) == 10
+    assert len({(stored[tree, 0].n_rows, stored[tree, 0].decrease) for tree in range(10)}) == 10
 
     def value(row, tree: int, part: trees.Part) -> float:
         node = stored[tree, 0]
