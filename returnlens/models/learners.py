@@ -20,10 +20,12 @@ from returnlens.models.training_data import TrainingSet
 from returnlens.models.trees import Part, node_table, with_tree_sums
 from returnlens.operators.classes import weight_of_returns
 from returnlens.schema import FEATURES
+from returnlens.session import heap_bytes
 from returnlens.workspace import new_folder
 
-# A forest is grown in groves that could have about this many nodes each.
-_NODES_PER_GROVE = 500_000
+# A forest is grown in groves that could have about this many nodes, and take this much heap, each.
+_NODES_PER_GROVE = 300_000
+_BYTES_PER_GROVE = 256 * 2**20
 
 
 class Learner(ABC):
@@ -125,7 +127,8 @@ class RandomForest(Learner):
             estimator.fit(weighted).save(f"{folder}/{trees.start}")
             return f"{folder}/{trees.start}/data"
 
-        saved = spark.read.parquet(*map_concurrently(spark, grow, self._groves(training.sizes.total)))
+        at_once = min(CONCURRENT_ACTIONS, max(1, heap_bytes(spark) // _BYTES_PER_GROVE - 1))
+        saved = spark.read.parquet(*map_concurrently(spark, grow, self._groves(training.sizes.total), at_once))
         first_tree = F.regexp_extract("_metadata.file_path", r"/(\d+)/data/[^/]+$", 1).cast("int")
         return Forest(node_table(saved, first_tree + F.col("treeID")), self.part)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from returnlens.functions.vectors import to_lists, to_matrix
 from returnlens.schema import Z_FEATURES
+from returnlens.session import shuffle_partitions
 from returnlens.workspace import materialize
 
 # Trees are broadcast in groups of at most this many nodes, about 70 MB, or else one at a time.
@@ -53,7 +54,8 @@ def node_table(saved_nodes: DataFrame, tree: Column) -> DataFrame:
 
 def with_tree_sums(rows: DataFrame, nodes: DataFrame, parts: Sequence[Part]) -> DataFrame:
     """Add ``sums``: per part, the total ``value`` of the nodes at which the row leaves its trees."""
-    summed = rows.withColumn("sums", F.lit([0.0] * len(parts)))
+    # Walking hundreds of trees costs so much per row that spreading the rows evenly always pays.
+    summed = rows.repartition(shuffle_partitions(rows.sparkSession)).withColumn("sums", F.lit([0.0] * len(parts)))
     for first, last in _tree_groups(nodes):
         summed = _add_trees(summed, nodes.where(F.col("tree").between(first, last)), parts)
     return summed
