@@ -1,7 +1,7 @@
 """How well scores predict returns.
 
 *Scores* are rows with a ``score``, the outcome ``returned``, and the ``by`` columns that say whose
-score it is. Pass a raw log through ``judged`` first.
+score it is. Pass a raw log through ``evaluable`` first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,8 +26,8 @@ LOWEST_THRESHOLD = 10
 HIGHEST_THRESHOLD = 90
 
 
-def judged(scores: DataFrame) -> DataFrame:
-    """The rows that can be judged: those with both a score and an outcome."""
+def evaluable(scores: DataFrame) -> DataFrame:
+    """The rows with both a score and an outcome."""
     return scores.where(F.isnotnull("score") & F.isnotnull("returned"))
 
 

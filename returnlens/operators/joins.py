@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnlens.functions.common import total
 from returnlens.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
@@ -25,11 +26,15 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def join_for(lookup: DataFrame) -> Join:
-    """Measure a table of scalar columns and return the join that suits it and any part of it."""
-    text_bytes = [F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(8 * (len(lookup.columns) + 1)))
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return _broadcast_join if size <= BROADCAST_BYTES else _salted_join
+    """The join that suits ``lookup``, and any part of it, for using it several times."""
+    return _broadcast_join if fits_broadcast(lookup) else _salted_join
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of scalar columns against the broadcast limit. Spark's own sizes are estimates."""
+    text_bytes = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(text_bytes, F.lit(8 * (len(rows.columns) + 1)))
+    return rows.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES
 
 
 def _broadcast_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging the scoring services of the trial log against the outcomes that followed.
+"""Measuring the scoring services of the trial log against the outcomes that followed.
 
 Rows without a score or an outcome are left out, and every repeat counts.
 """
@@ -81,4 +81,4 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.judged(read_table(spark, data_dir, "trial_scores"))
+    return evaluation.evaluable(read_table(spark, data_dir, "trial_scores"))

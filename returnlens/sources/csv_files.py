@@ -25,6 +25,8 @@ Report = DataFrame | Callable[[], DataFrame]
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` in their order, in place of earlier output. Empty text is written like null."""
+    if rows.isLocal():
+        rows = rows.coalesce(1)
     writer = rows.write.mode("overwrite").options(**_DIALECT)
     writer.options(emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from returnlens.operators.joins import join_for
+from returnlens.operators.joins import fits_broadcast
 from returnlens.sources.files import is_committed, list_names
 from returnlens.sources.tables import literal_table
 
@@ -56,13 +56,12 @@ class KeyedTable:
         return self._overlay([self._read_layer(folder) for folder in self._layers(before)])
 
     def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the distinct ``keys`` only. Other rows are dropped as they are scanned."""
-        layers = [self._read_layer(folder) for folder in self._layers(before)]
-        if layers:
-            wanted = keys.select(*self.key)
-            join = join_for(wanted)
-            layers = [join(layer, wanted, self.key, "left_semi") for layer in layers]
-        return self._overlay(layers)
+        """Like ``read``, for the distinct ``keys`` only, which are read once per layer."""
+        wanted = keys.select(*self.key)
+        if fits_broadcast(wanted):
+            wanted = F.broadcast(wanted)
+        layers = map(self._read_layer, self._layers(before))
+        return self._overlay([layer.join(wanted, self.key, "left_semi") for layer in layers])
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch replaced or added."""

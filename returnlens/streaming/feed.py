@@ -58,8 +58,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str |
         F.count_if("is_incomplete").alias("n_incomplete"),
         F.count_if("is_out_of_range").alias("n_out_of_range"),
     )
-    judged = days.withColumn("status", verdict(F.expr("n_redelivered + n_incomplete + n_out_of_range = 0")))
-    return keep_table(judged, output_folder(spark, output_dir, "quality-monitor"), "daily_quality", ["sent_date"])
+    daily = days.withColumn("status", verdict(F.expr("n_redelivered + n_incomplete + n_out_of_range = 0")))
+    return keep_table(daily, output_folder(spark, output_dir, "quality-monitor"), "daily_quality", ["sent_date"])
 
 
 def stream_return_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,10 +83,10 @@ def stream_return_rates(spark: SparkSession, data_dir: str, output_dir: str | No
             .unionByName(categories.read(before=batch).drop("return_rate"))
             .groupBy("product_category")
             .agg(*[total(name).alias(name) for name in _CATEGORY_COUNTS])
+            .withColumn("return_rate", F.try_divide("n_returned", F.col("n_transactions") - F.col("n_pending")))
         )
-        return_rate = F.try_divide("n_returned", F.col("n_transactions") - F.col("n_pending"))
         purchases.upsert(changes, batch)
-        categories.upsert(counts.withColumns({"return_rate": return_rate, DELETED: F.col("n_transactions") == 0}), batch)
+        categories.upsert(counts.withColumn(DELETED, F.col("n_transactions") == 0), batch)
 
     run_batches(messages, folder, apply_batch)
     targets = settings.category_targets(spark, data_dir)

@@ -58,7 +58,7 @@ def stream_customer_value(
 
 def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each trial model's confusion counts and metrics by the month of scoring, to see it drift."""
-    scores = evaluation.judged(stream_table(spark, data_dir, "trial_scores"))
+    scores = evaluation.evaluable(stream_table(spark, data_dir, "trial_scores"))
     key = ["model", "month"]
     metrics = evaluation.decision_metrics(scores.withColumn("month", month_of("scored_at")), key)
     monthly = metrics.select(*key, "n", *CONFUSION_COUNTS, *COUNT_METRICS)

@@ -104,7 +104,7 @@ def awkward_tables() -> dict[str, list]:
     quoted += [transaction(110 + number, customer_id=21, return_prob=p) for number, p in enumerate([0.1, 0.35, 0.3])]
     quoted += [transaction(120, customer_id=22, return_prob=NAN, order_value_gbp=None, customer_segment=None)]
     trials = [(pick(range(125)), pick("aB🎁Ｆ"), pick(moments), pick(scores), pick([None, 0, 1])) for _ in range(300)]
-    trials += [(1, "kept only", moments[0], 0.2, 0), (2, "unjudged", moments[0], None, 1)]
+    trials += [(1, "kept only", moments[0], 0.2, 0), (2, "unscored", moments[0], None, 1)]
     raw_fields = ["", '""', "-0", "007", "+1", " 1", "1.", "1.5", "1e3", '"12"', "٣", "2147483648", '"a""b,c"', 'a"b']
     lines = [csv_line(**{name: field}) for name in TRANSACTION_COLUMNS for field in raw_fields]
     return {

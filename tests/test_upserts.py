@@ -121,4 +121,5 @@ def test_arriving_csv_files_are_loaded_once(spark, tmp_path):
     assert load() == [("a.csv", 4, 2, 1, 1, 1), ("b.csv", 2, 1, 0, 1, 0)]
     loaded = spark.read.parquet(str(tmp_path / "out/transactions"))
     assert sorted(loaded.select("transaction_id", "batch").collect()) == [(1, 0), (2, 1)]
-    assert spark.read.parquet(str(tmp_path / "out/quarantine")).select("file_name", "line_no").collect() == [("a.csv", 4)]
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
+    assert quarantine.select("file_name", "line_no").collect() == [("a.csv", 4)]
