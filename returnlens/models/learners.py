@@ -45,20 +45,13 @@ class Learner(ABC):
             return BaseRate(float(training.sizes.returned > 0))
         return self._fit(training, seed)
 
-    @classmethod
-    def score_family(
-        cls, family: Sequence["Learner"], training: TrainingSet, rows: DataFrame, seed: int = DEFAULT_SEED
-    ) -> DataFrame:
-        """Fit once and add ``scores`` to ``rows``: an array with the score under each setting."""
-        kind = cls if training.sizes.minority else Learner
-        return kind._score_family(family, training, rows, seed)
-
     @abstractmethod
     def _fit(self, training: TrainingSet, seed: int) -> Classifier:
         """Fit on rows of both classes."""
 
-    @staticmethod
-    def _score_family(family: Sequence["Learner"], training: TrainingSet, rows: DataFrame, seed: int) -> DataFrame:
+    @classmethod
+    def score_family(cls, family: Sequence["Learner"], training: TrainingSet, rows: DataFrame, seed: int) -> DataFrame:
+        """Fit once and add ``scores`` to ``rows``: an array with the score under each setting."""
         return family[0].fit(training, seed).score(rows).withColumn("scores", F.array_repeat("score", len(family)))
 
 
@@ -138,8 +131,12 @@ class RandomForest(Learner):
         count = min(self.n_trees, waves * CONCURRENT_ACTIONS)
         return [range(*ends) for ends in pairwise(self.n_trees * grove // count for grove in range(count + 1))]
 
-    @staticmethod
-    def _score_family(family: Sequence["RandomForest"], training: TrainingSet, rows: DataFrame, seed: int) -> DataFrame:
+    @classmethod
+    def score_family(
+        cls, family: Sequence["RandomForest"], training: TrainingSet, rows: DataFrame, seed: int
+    ) -> DataFrame:
+        if not training.sizes.minority:
+            return super().score_family(family, training, rows, seed)
         parts = [setting.part for setting in family]
         largest = RandomForest(max(part.n_trees for part in parts), max(part.max_depth for part in parts))
         summed = with_tree_sums(rows, largest._fit(training, seed).nodes, parts)
@@ -182,8 +179,10 @@ class Boosting(Learner):
         )
         return BoostedTrees(estimator.fit(training.vectors.withColumn("weight", weight_of_returns(self.return_weight))))
 
-    @staticmethod
-    def _score_family(family: Sequence["Boosting"], training: TrainingSet, rows: DataFrame, seed: int) -> DataFrame:
+    @classmethod
+    def score_family(cls, family: Sequence["Boosting"], training: TrainingSet, rows: DataFrame, seed: int) -> DataFrame:
+        if not training.sizes.minority:
+            return super().score_family(family, training, rows, seed)
         model = max(family, key=lambda setting: setting.n_rounds)._fit(training, seed).model
         folder = new_folder(rows.sparkSession, "boosted-trees")
         model.save(folder)

@@ -10,7 +10,8 @@ from returnlens.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
 
-# A key is salted if it may hold this share of the rows, which at most a thousand keys can.
+# A key is salted if it may hold this share of the rows, which at most a thousand keys can. Milder skew is
+# left to Spark's adaptive execution.
 HOT_KEY_SHARE = 0.001
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from returnlens.operators.joins import fits_broadcast
 from returnlens.sources.files import is_committed, list_names
-from returnlens.sources.tables import literal_table
+from returnlens.sources.tables import literal_table, store_table
 
 DELETED = "_deleted"
 
@@ -83,7 +83,7 @@ class KeyedTable:
 
     def _write_layer(self, rows: DataFrame, folder: str) -> None:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-        rows.select(*self.columns, deleted).write.mode("overwrite").parquet(folder)
+        store_table(rows.select(*self.columns, deleted), folder)
 
     def _read_layer(self, folder: str) -> DataFrame:
         flagged = StructType([*self.schema.fields, StructField(DELETED, BooleanType())])

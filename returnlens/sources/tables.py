@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from returnlens.schema import TABLE_SCHEMAS
@@ -34,18 +35,23 @@ def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     return spark.read.parquet(f"{data_dir}/{name}.parquet").schema
 
 
+def arriving_files(spark: SparkSession, split_backlog: bool = True) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark ignores one that was written a week ago."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH) if split_backlog else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, split_backlog: bool = True) -> DataFrame:
     """The input table ``name`` as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if split_backlog:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = arriving_files(spark, split_backlog).schema(TABLE_SCHEMAS[name])
     # A plain path must be a folder; a glob also matches a table that is a single file.
     return nan_to_null(reader.parquet(f"{data_dir}/{{{name}}}.parquet"))
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier table, and return what was written."""
-    rows.write.mode("overwrite").parquet(path)
+    # Restarts go by the marker of a finished write, which some clusters turn off.
+    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from returnlens.operators.joins import lookup_join
-from returnlens.sources.tables import BYTES_PER_BATCH
+from returnlens.sources.tables import arriving_files
 from returnlens.workspace import materialize
 
 
@@ -15,7 +15,7 @@ def read_text_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_text_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``read_text_blocks``, for the files that arrive in the folder. A batch holds whole files."""
-    return _with_origin(spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH).text(folder))
+    return _with_origin(arriving_files(spark).text(folder))
 
 
 def number_lines(blocks: DataFrame) -> DataFrame:

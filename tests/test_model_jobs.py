@@ -72,6 +72,20 @@ def test_the_stream_scores_each_message_once_like_the_batch(spark, scoring_run,
     assert [row.status for row in sorted(scored.collect())] == ["scored", "unseen_level", "missing_feature"]
 
 
+def test_a_resumed_stream_keeps_the_model_of_its_first_run(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in")
+    for number, outcome in enumerate([1, 0]):
+        add_file(Path(data_dir), "shop_transactions", [transaction(number, returned=outcome)])
+        add_file(Path(data_dir), "transaction_feed", [message(number, 1, 7)])
+        scored = live.stream_model_scoring(spark, data_dir, str(tmp_path / "out"))
+    assert sorted(scored.collect()) == [(0, 7, "scored", 1.0), (1, 7, "scored", 1.0)]
+
+
+def test_without_held_out_rows_every_threshold_scores_zero(spark, empty_data):
+    sweep = training.threshold_tuning_job(spark, empty_data).select("threshold_pct", "test_rows", "f1", "is_best")
+    assert sorted(sweep.collect()) == [(percent, 0, 0.0, percent == 10) for percent in range(10, 91)]
+
+
 def test_the_tuned_threshold_beats_predicting_a_return_for_all(spark, medium_data, tmp_path):
     learner = Boosting(n_rounds=5, learning_rate=0.3)
     sweep = training.threshold_tuning_job(spark, medium_data, str(tmp_path), learner).toPandas()

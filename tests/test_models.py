@@ -85,9 +85,9 @@ def test_parts_of_a_forest_stop_where_their_settings_say(data, training, monkeyp
 def test_the_first_boosted_trees_score_like_a_shorter_fit(data, training):
     longer = Boosting(n_rounds=6, max_depth=2, row_share=0.8, column_share=0.8, return_weight=2.0)
     family = [replace(longer, n_rounds=3), longer]
-    shared = by_id(Boosting.score_family(family, training, data.test), "scores")
+    shared = by_id(Boosting.score_family(family, training, data.test, seed=5), "scores")
     for member, setting in enumerate(family):
-        np.testing.assert_allclose(shared[:, member], by_id(setting.fit(training).score(data.test), "score"))
+        np.testing.assert_allclose(shared[:, member], by_id(setting.fit(training, seed=5).score(data.test), "score"))
 
 
 def test_cross_validation_averages_the_f1_of_the_left_out_folds(data):
@@ -138,6 +138,6 @@ def test_a_loaded_model_scores_as_before_and_flags_what_it_cannot(spark, data, t
 
 def test_with_one_class_every_row_gets_that_class(data):
     only_returns = TrainingSet.of(data.train.where(F.col("returned") == 1))
-    scores = RandomForest.score_family([RandomForest(2), RandomForest(3)], only_returns, data.test)
+    scores = RandomForest.score_family([RandomForest(2), RandomForest(3)], only_returns, data.test, seed=5)
     assert (by_id(scores, "scores") == [1.0, 1.0]).all()
     assert pd.Series(Boosting().fit(only_returns).importances()).eq(0).all()

@@ -13,6 +13,7 @@ from returnlens.concurrency import map_concurrently
 from returnlens.functions.draws import Draws
 from returnlens.operators import joins, ordering
 from returnlens.plans import evaluation, exploration, ingestion, maintenance, preparation, valuation
+from returnlens.sources import settings
 from tests.comparison import assert_matches_sql
 
 
@@ -54,6 +55,17 @@ def test_a_shuffle_join_spreads_a_hot_key(spark, skewed, nothing_fits_a_broadcas
     assert largest_partition(joined) < 2500
 
 
+def test_a_shuffle_join_refuses_keys_that_would_hash_differently(spark, skewed, nothing_fits_a_broadcast):
+    with pytest.raises(TypeError, match="same types"):
+        joins.lookup_join(skewed, spark.range(5).select(F.col("id").cast("int").alias("key")), ["key"])
+
+
+def test_an_oversized_settings_table_is_refused(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(settings, "MAX_SETTINGS_ROWS", 2)
+    with pytest.raises(ValueError, match="more than 2 rows"):
+        settings.category_targets(spark, awkward_data)
+
+
 @pytest.mark.parametrize(
     "job",
     [

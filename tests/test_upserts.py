@@ -1,5 +1,6 @@
 """Stored tables stay right through late messages, repeats, reruns and stops."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -104,7 +105,7 @@ def test_a_correction_withdraws_a_purchase_from_its_category(spark, tmp_path):
     assert rates.collect() == [("Fashion", 1, 1, None, 0.3)]
 
 
-def test_arriving_csv_files_are_loaded_once(spark, tmp_path):
+def test_arriving_csv_files_are_loaded_once_however_old(spark, tmp_path):
     (tmp_path / "in").mkdir()
 
     def load() -> list:
@@ -115,6 +116,7 @@ def test_arriving_csv_files_are_loaded_once(spark, tmp_path):
     (tmp_path / "in/a.csv").write_text(f"{HEADER}\n{csv_line(returned='1')}\n\n1,2")
     assert load() == [("a.csv", 4, 2, 1, 1, 1)]
     (tmp_path / "in/b.csv").write_text(f",{HEADER}\n0,{csv_line(transaction_id='2')}\n")
+    os.utime(tmp_path / "in/b.csv", (1e9, 1e9))
     # Without its commit record, Spark takes the first batch for interrupted and replays it.
     for record in (tmp_path / "out/progress/commits").iterdir():
         record.unlink()
