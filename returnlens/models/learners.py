@@ -71,7 +71,7 @@ class Logistic(Learner):
             regParam=1 / (self.c * training.sizes.total),
             standardization=False,
             maxIter=1000,
-            tol=1e-9,
+            tol=1e-7,
         )
         return LinearModel(estimator.fit(training.vectors))
 

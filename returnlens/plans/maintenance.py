@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens.operators import customers, feed
-from returnlens.operators.joins import lookup_join
+from returnlens.operators.joins import join_for
 from returnlens.operators.valuation import roll_up
 from returnlens.schema import TRANSACTION_COLUMNS
 from returnlens.sources.keyed_table import DELETED, KeyedTable
 from returnlens.sources.tables import read_table, read_transactions
-from returnlens.workspace import output_folder
+from returnlens.workspace import materialize, output_folder
 
 _TOTALS = (
     "n_transactions",
@@ -89,13 +89,16 @@ def _before_any_message(transactions: DataFrame) -> DataFrame:
 
 
 def _catch_up(totals: KeyedTable, purchases: KeyedTable) -> None:
-    """Bring the totals up to the last batch of purchases, also after a stop between the two.
-
-    A maximum cannot be taken back, so a touched customer is added up anew from their purchases.
-    """
+    """Bring the totals up to the last batch of purchases, also after a stop between the two."""
     for batch in range(totals.next_batch(), purchases.next_batch()):
-        owners = F.explode(F.array("customer_id", "former_customer_id")).alias("customer_id")
-        touched = purchases.read_batch(batch).select(owners).dropna().distinct()
-        theirs = lookup_join(purchases.read(before=batch + 1), touched, ["customer_id"], "left_semi")
-        refreshed = touched.join(roll_up(theirs, _TOTALS), "customer_id", "left")
-        totals.upsert(refreshed.withColumn(DELETED, F.isnull("n_transactions")), batch)
+        totals.upsert(_touched_totals(purchases, batch), batch)
+
+
+def _touched_totals(purchases: KeyedTable, batch: int) -> DataFrame:
+    """A maximum cannot be taken back, so each customer that the batch touched is added up anew."""
+    owners = F.explode(F.array("customer_id", "former_customer_id")).alias("customer_id")
+    touched = materialize(purchases.read_batch(batch).select(owners).dropna().distinct())
+    join = join_for(touched)
+    theirs = purchases.read(batch + 1, keep=lambda rows: join(rows, touched, ["customer_id"], "left_semi"))
+    refreshed = touched.join(roll_up(theirs, _TOTALS), "customer_id", "left")
+    return refreshed.withColumn(DELETED, F.isnull("n_transactions"))

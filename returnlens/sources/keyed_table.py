@@ -1,6 +1,6 @@
 """A Parquet table that takes upserts and deletions, for clusters without a table format that does."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import takewhile
 
@@ -51,21 +51,34 @@ class KeyedTable:
         if len(self._layers()) > BATCHES_PER_SNAPSHOT:
             self._write_layer(self.read(), f"{self.path}/snapshots/{batch}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that batch ``before`` found."""
-        return self._overlay([self._read_layer(folder) for folder in self._layers(before)])
+    def read(self, before: int | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those that batch ``before`` found.
+
+        ``keep`` filters them, for instance by a semi join. It is applied to the large first layer as that
+        is scanned, before the later layers' keys are taken out of it.
+        """
+        layers = [self._read_layer(folder) for folder in self._layers(before)]
+        if not layers:
+            return literal_table(self.spark, [], self.schema)
+        rows = keep(layers[0])
+        if len(layers) > 1:
+            numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers[1:])]
+            changes = reduce(DataFrame.unionByName, numbered)
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
+            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_layer")
+            rows = rows.join(changes, self.key, "left_anti").unionByName(keep(newest))
+        return self._live(rows)
 
     def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the distinct ``keys`` only, which are read once per layer."""
+        """Like ``read``, for the distinct ``keys`` only."""
         wanted = keys.select(*self.key)
         if fits_broadcast(wanted):
             wanted = F.broadcast(wanted)
-        layers = map(self._read_layer, self._layers(before))
-        return self._overlay([layer.join(wanted, self.key, "left_semi") for layer in layers])
+        return self.read(before, lambda rows: rows.join(wanted, self.key, "left_semi"))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch replaced or added."""
-        return self._overlay([self._read_layer(f"{self.path}/changes/{batch}")])
+        return self._live(self._read_layer(f"{self.path}/changes/{batch}"))
 
     def _committed(self, kind: str, before: int | None = None) -> Iterator[int]:
         """The batch numbers of the complete ``changes`` or ``snapshots``, latest first."""
@@ -89,15 +102,5 @@ class KeyedTable:
         flagged = StructType([*self.schema.fields, StructField(DELETED, BooleanType())])
         return self.spark.read.schema(flagged).parquet(folder)
 
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Each key's row in the last layer that has it. The large first layer is only filtered."""
-        if not layers:
-            return literal_table(self.spark, [], self.schema)
-        rows, *later = layers
-        if later:
-            numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(later)]
-            changes = reduce(DataFrame.unionByName, numbered)
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
-            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_layer")
-            rows = rows.join(changes, self.key, "left_anti").unionByName(newest)
+    def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(DELETED)).select(*self.columns)
