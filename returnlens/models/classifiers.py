@@ -1,18 +1,31 @@
 """Fitted classifiers. Each adds a ``score``, the probability of a return, to standardized rows."""
 
 import json
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from returnlens.functions.statistics import logistic
+from returnlens.models.binning import Binning, unpack
 from returnlens.models.training_data import with_vectors
-from returnlens.models.trees import Part, with_tree_sums
-from returnlens.schema import FEATURES
+from returnlens.models.trees import NODE, predict
+from returnlens.operators.joins import lookup_join
+from returnlens.schema import FEATURES, Z_FEATURES
 from returnlens.sources.files import read_text, write_text
+from returnlens.workspace import materialize
+
+# A grove is the trees that one task grew. ``gains`` has a tree's importance of each feature.
+TREE_SCHEMA = "grove int, tree int, nodes binary, gains array<double>"
+
+CELLS_PER_TASK = 1_000_000
 
 
 class Classifier(ABC):
@@ -35,8 +48,8 @@ class Classifier(ABC):
 
 
 @dataclass(frozen=True)
-class _SparkModel(Classifier):
-    model: LogisticRegressionModel | GBTClassificationModel
+class LinearModel(Classifier):
+    model: LogisticRegressionModel
 
     def score(self, rows: DataFrame) -> DataFrame:
         predicted = self.model.transform(with_vectors(rows))
@@ -45,8 +58,6 @@ class _SparkModel(Classifier):
     def save(self, spark: SparkSession, path: str) -> None:
         self.model.write().overwrite().save(path)
 
-
-class LinearModel(_SparkModel):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         return cls(LogisticRegressionModel.load(path))
@@ -55,41 +66,71 @@ class LinearModel(_SparkModel):
         return {"intercept": self.model.intercept, **dict(zip(FEATURES, self.model.coefficients.toArray().tolist()))}
 
 
-class BoostedTrees(_SparkModel):
+@dataclass(frozen=True)
+class TreeEnsemble(Classifier):
+    """A stored table with one row per tree."""
+
+    trees: DataFrame
+    binning: Binning
+    max_depth: int
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.trees.write.mode("overwrite").parquet(f"{path}/trees")
+        write_text(spark, f"{path}/shape.json", json.dumps({"edges": self.binning.edges, "max_depth": self.max_depth}))
+
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
-        return cls(GBTClassificationModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> "TreeEnsemble":
+        shape = json.loads(read_text(spark, f"{path}/shape.json"))
+        return cls(spark.read.schema(TREE_SCHEMA).parquet(f"{path}/trees"), Binning(shape["edges"]), shape["max_depth"])
 
     def importances(self) -> dict[str, float]:
-        return dict(zip(FEATURES, self.model.featureImportances.toArray().tolist()))
+        gains = self.trees.agg(*[F.sum(F.col("gains")[index]) for index in range(len(FEATURES))]).first()
+        return {feature: gain / (sum(gains) or 1.0) for feature, gain in zip(FEATURES, gains)}
 
 
-@dataclass(frozen=True)
-class Forest(Classifier):
-    """A random forest kept as a table of nodes, since a deep one outgrows any single machine."""
-
-    nodes: DataFrame
-    part: Part
+class BoostedTrees(TreeEnsemble):
+    """Shallow trees that add up to log odds. Their settings bound their size: under 1 MB for the largest searched."""
 
     def score(self, rows: DataFrame) -> DataFrame:
-        summed = with_tree_sums(rows, self.nodes, [self.part])
-        return summed.select(*rows.columns, (F.col("sums")[0] / self.part.n_trees).alias("score"))
+        trees, binning, depth = self._nodes, self.binning, self.max_depth
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.nodes.write.mode("overwrite").parquet(f"{path}/nodes")
-        write_text(spark, f"{path}/part.json", json.dumps(self.part._asdict()))
+        @F.arrow_udf("double")
+        def log_odds(vectors: pa.Array) -> pa.Array:
+            bins = binning.bins(vectors)
+            return pa.array(sum(predict(tree, bins, depth) for tree in trees))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Forest":
-        return cls(spark.read.parquet(f"{path}/nodes"), Part(**json.loads(read_text(spark, f"{path}/part.json"))))
+        return rows.withColumn("score", logistic(log_odds(F.array(*Z_FEATURES))))
 
-    def importances(self) -> dict[str, float]:
-        splits = self.nodes.where((F.col("decrease") > 0) & (F.col("n_rows") >= self.part.min_split))
-        per_tree = splits.groupBy("tree", "feature").agg(F.sum("decrease").alias("decrease"))
-        share_of_tree = F.col("decrease") / F.sum("decrease").over(Window.partitionBy("tree"))
-        shares = dict(per_tree.withColumn("share", share_of_tree).groupBy("feature").sum("share").collect())
-        whole = sum(shares.values()) or 1.0
-        return {feature: shares.get(index, 0.0) / whole for index, feature in enumerate(FEATURES)}
+    @cached_property
+    def _nodes(self) -> list[np.ndarray]:
+        return [np.frombuffer(nodes, NODE) for _, nodes in sorted(self.trees.select("tree", "nodes").collect())]
+
+
+class Forest(TreeEnsemble):
+    """Deep trees that vote. No process ever holds more than one grove of them."""
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Each distinct cell of binned features meets each grove once, and the rows look their cell up."""
+        depth = self.max_depth
+
+        def vote(cells: pa.Table, grove: pa.Table) -> pa.Table:
+            bins = unpack(cells["cell"].to_numpy())
+            votes = sum(predict(np.frombuffer(nodes.as_buffer(), NODE), bins, depth) for nodes in grove["nodes"])
+            return pa.table({"cell": cells["cell"], "votes": votes})
+
+        binned = rows.withColumn("cell", self.binning.cell())
+        cells = materialize(binned.select("cell").distinct())
+        n_trees, last_grove = self.trees.agg(F.count("*"), F.max("grove")).first()
+        n_blocks, tile = math.ceil((cells.count() + 1) / CELLS_PER_TASK), ["block", "grove"]
+        sides = (
+            cells.withColumn("block", F.pmod(F.hash("cell"), n_blocks)).withColumn("grove", _each(last_grove + 1)),
+            self.trees.withColumn("block", _each(n_blocks)),
+        )
+        # Voting costs far more than its bytes suggest, so Spark must not merge small partitions.
+        asked, groves = (side.repartition(n_blocks * (last_grove + 1), *tile).groupBy(*tile) for side in sides)
+        votes = asked.cogroup(groves).applyInArrow(vote, "cell long, votes double")
+        scores = materialize(votes.groupBy("cell").agg((exact_sum("votes") / n_trees).alias("score")))
+        return lookup_join(binned, scores, ["cell"], "left").select(*rows.columns, "score")
 
 
 @dataclass(frozen=True)
@@ -107,3 +148,12 @@ class BaseRate(Classifier):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BaseRate":
         return cls(json.loads(read_text(spark, f"{path}/rate.json")))
+
+
+def exact_sum(values: str) -> Column:
+    """A sum at twelve decimals, which is the same in whatever order its parts arrive."""
+    return F.sum(F.rint(F.col(values) * 1e12).cast("long")) / 1e12
+
+
+def _each(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -1,44 +1,45 @@
-"""The three kinds of return-risk model: their settings, and how Spark ML fits them."""
+"""The three kinds of return-risk model: their settings, and how they are fitted and cross-validated."""
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import reduce
+from itertools import product
 from typing import ClassVar
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnlens.concurrency import CONCURRENT_ACTIONS, map_concurrently
+from returnlens.concurrency import map_concurrently
 from returnlens.functions.draws import DEFAULT_SEED
-from returnlens.functions.statistics import logistic
-from returnlens.models.classifiers import BaseRate, BoostedTrees, Classifier, Forest, LinearModel
-from returnlens.models.training_data import TrainingSet
-from returnlens.models.trees import Part, node_table, with_tree_sums
-from returnlens.operators.classes import weight_of_returns
+from returnlens.models.classifiers import (
+    TREE_SCHEMA,
+    BaseRate,
+    BoostedTrees,
+    Classifier,
+    Forest,
+    LinearModel,
+    TreeEnsemble,
+    exact_sum,
+)
+from returnlens.models.training_data import Examples, TrainingSet, with_vectors
+from returnlens.models.trees import grow, predict
+from returnlens.operators.classes import ClassSizes
 from returnlens.schema import FEATURES
-from returnlens.session import heap_bytes
+from returnlens.sources.tables import store_table
 from returnlens.workspace import new_folder
 
-# A forest is grown in groves that could have about this many nodes, and take this much heap, each.
-_NODES_PER_GROVE = 300_000
-_BYTES_PER_GROVE = 256 * 2**20
+TREES_PER_GROVE = 10
 
 
 class Learner(ABC):
     """One setting of one kind of model."""
 
     name: ClassVar[str]
-    # How many fits of this kind a search should run side by side.
-    concurrent_fits: ClassVar[int] = CONCURRENT_ACTIONS
-
-    @property
-    def family(self) -> Hashable:
-        """Equal for the settings that a single fit can answer for."""
-        return self
 
     def fit(self, training: TrainingSet, seed: int = DEFAULT_SEED) -> Classifier:
         if not training.sizes.minority:
@@ -50,9 +51,21 @@ class Learner(ABC):
         """Fit on rows of both classes."""
 
     @classmethod
-    def score_family(cls, family: Sequence["Learner"], training: TrainingSet, rows: DataFrame, seed: int) -> DataFrame:
-        """Fit once and add ``scores`` to ``rows``: an array with the score under each setting."""
-        return family[0].fit(training, seed).score(rows).withColumn("scores", F.array_repeat("score", len(family)))
+    def score_folds(cls, settings: Sequence["Learner"], training: TrainingSet, n_folds: int, seed: int) -> DataFrame:
+        """The ``setting`` by its index, ``fold``, ``returned`` and ``score`` of rows under fits without their fold."""
+
+        def without(fold: int) -> TrainingSet:
+            others = training.rows.where(F.col("fold") != fold)
+            return replace(training, rows=others, sizes=ClassSizes.of(others))
+
+        def score(trial: tuple[int, int]) -> DataFrame:
+            index, fold = trial
+            scored = settings[index].fit(training_sets[fold], seed).score(training.rows.where(F.col("fold") == fold))
+            return scored.select(F.lit(index).alias("setting"), "fold", "returned", "score")
+
+        spark = training.rows.sparkSession
+        training_sets = map_concurrently(spark, without, range(n_folds))
+        return reduce(DataFrame.union, map_concurrently(spark, score, product(range(len(settings)), range(n_folds))))
 
 
 @dataclass(frozen=True)
@@ -73,87 +86,121 @@ class Logistic(Learner):
             maxIter=1000,
             tol=1e-7,
         )
-        return LinearModel(estimator.fit(training.vectors))
+        return LinearModel(estimator.fit(with_vectors(training.rows.hint("rebalance"))))
+
+
+class TreeLearner(Learner):
+    """A model whose groves grow in Spark tasks. Smaller settings are scored from the trees of a larger one."""
+
+    ensemble: ClassVar[type[TreeEnsemble]]
+    max_depth: int
+
+    @abstractmethod
+    def groves(self) -> list[range]:
+        """The numbers of the trees that each task grows."""
+
+    @abstractmethod
+    def grow_grove(self, examples: Examples, numbers: range, seed: int) -> Iterator[np.ndarray]:
+        """The trees with these numbers. A tree's random choices follow from its number and the seed."""
+
+    @abstractmethod
+    def score_grove(self, trees: Sequence[np.ndarray], numbers: range, bins: np.ndarray) -> np.ndarray:
+        """What a grove of the covering setting adds to the scores under this one."""
+
+    @abstractmethod
+    def covering(self, settings: Sequence["TreeLearner"]) -> "TreeLearner":
+        """The setting to grow in place of this one, so that few fits answer for all ``settings``."""
+
+    def _fit(self, training: TrainingSet, seed: int) -> TreeEnsemble:
+        def fit(task: tuple[int, range], examples: Examples) -> Iterator[pa.RecordBatch]:
+            grove, numbers = task
+            trees = list(self.grow_grove(examples, numbers, seed))
+            yield pa.record_batch(
+                {
+                    "grove": pa.array([grove] * len(trees), pa.int32()),
+                    "tree": pa.array(numbers, pa.int32()),
+                    "nodes": [tree.tobytes() for tree in trees],
+                    "gains": [np.bincount(tree["feature"], tree["gain"], len(FEATURES)) for tree in trees],
+                }
+            )
+
+        trees = training.run_fits(list(enumerate(self.groves())), fit, TREE_SCHEMA)
+        stored = store_table(trees, new_folder(trees.sparkSession, "trees"))
+        return self.ensemble(stored, training.binning, self.max_depth)
+
+    @classmethod
+    def score_folds(cls, settings: Sequence[Learner], training: TrainingSet, n_folds: int, seed: int) -> DataFrame:
+        """One Spark job for the whole grid, with a task per covering setting, grove and fold."""
+        if training.sizes.minority < n_folds:
+            return super().score_folds(settings, training, n_folds, seed)
+        covers = [setting.covering(settings) for setting in settings]
+
+        def fit_and_score(task: tuple[TreeLearner, range, int], examples: Examples) -> Iterator[pa.RecordBatch]:
+            cover, numbers, fold = task
+            trees = list(cover.grow_grove(examples.where(examples.fold != fold), numbers, seed))
+            left_out = examples.where(examples.fold == fold)
+            rows = {"row": np.arange(len(left_out.fold)), "fold": left_out.fold, "returned": left_out.returned}
+            for index, setting in enumerate(settings):
+                if covers[index] == cover:
+                    part = setting.score_grove(trees, numbers, left_out.bins)
+                    yield pa.record_batch({"setting": np.full(len(part), index), **rows, "part": part})
+
+        longest_first = sorted(dict.fromkeys(covers), key=lambda cover: -cover.max_depth)
+        tasks = [(cover, *rest) for cover in longest_first for rest in product(cover.groves(), range(n_folds))]
+        parts = training.run_fits(tasks, fit_and_score, "setting long, row long, fold byte, returned byte, part double")
+        return parts.groupBy("setting", "row", "fold", "returned").agg(exact_sum("part").alias("score"))
 
 
 @dataclass(frozen=True)
-class RandomForest(Learner):
-    """A class-balanced random forest. A node needs ``min_split`` sampled rows to be split."""
+class RandomForest(TreeLearner):
+    """A class-balanced random forest. A node needs ``min_split`` different rows to be split.
+
+    The trees are regression trees: on a 0/1 outcome, variance picks the same splits as Gini impurity.
+    """
 
     name: ClassVar[str] = "random_forest"
-    concurrent_fits: ClassVar[int] = 1
+    ensemble: ClassVar[type[TreeEnsemble]] = Forest
 
     n_trees: int = 150
     max_depth: int = 12
     min_split: int = 2
 
-    @property
-    def family(self) -> Hashable:
-        return self.name
-
-    @property
-    def part(self) -> Part:
-        return Part(self.n_trees, self.max_depth, self.min_split)
-
-    def _fit(self, training: TrainingSet, seed: int) -> Forest:
-        """Grow the trees in groves, side by side, and store each grove as soon as it is done.
-
-        One fit of the whole forest would hold all its nodes in one process. The trees are regression
-        trees: on a 0/1 outcome, variance picks the same splits as Gini impurity, at a lower cost.
-        """
-        spark = training.vectors.sparkSession
-        weighted = training.vectors.withColumn("weight", training.sizes.balanced_weight())
-        folder = new_folder(spark, "groves")
-
-        def grow(trees: range) -> str:
-            estimator = RandomForestRegressor(
-                labelCol="returned",
-                weightCol="weight",
-                numTrees=len(trees),
-                maxDepth=self.max_depth,
-                featureSubsetStrategy=str(math.isqrt(len(FEATURES))),
-                # Otherwise every task of every level is sent all the trees so far.
-                cacheNodeIds=True,
-                # Spark adds the partition number to the seed, so the groves' seeds must lie far apart.
-                seed=seed + trees.start * 1_000_003,
-            )
-            estimator.fit(weighted).save(f"{folder}/{trees.start}")
-            return f"{folder}/{trees.start}/data"
+    def groves(self) -> list[range]:
+        numbers = range(self.n_trees)
+        return [numbers[first : first + TREES_PER_GROVE] for first in numbers[::TREES_PER_GROVE]]
 
-        at_once = min(CONCURRENT_ACTIONS, max(1, heap_bytes(spark) // _BYTES_PER_GROVE - 1))
-        saved = spark.read.parquet(*map_concurrently(spark, grow, self._groves(training.sizes.total), at_once))
-        first_tree = F.regexp_extract("_metadata.file_path", r"/(\d+)/data/[^/]+$", 1).cast("int")
-        return Forest(node_table(saved, first_tree + F.col("treeID")), self.part)
+    def grow_grove(self, examples: Examples, numbers: range, seed: int) -> Iterator[np.ndarray]:
+        return (self._grow_tree(examples, np.random.default_rng([seed, number])) for number in numbers)
 
-    def _groves(self, n_rows: int) -> list[range]:
-        nodes = self.n_trees * min(2 ** (self.max_depth + 1), n_rows)
-        waves = math.ceil(nodes / _NODES_PER_GROVE / CONCURRENT_ACTIONS)
-        count = min(self.n_trees, waves * CONCURRENT_ACTIONS)
-        return [range(*ends) for ends in pairwise(self.n_trees * grove // count for grove in range(count + 1))]
+    def score_grove(self, trees: Sequence[np.ndarray], numbers: range, bins: np.ndarray) -> np.ndarray:
+        own = [tree for tree, number in zip(trees, numbers) if number < self.n_trees]
+        votes = (predict(tree, bins, self.max_depth, self.min_split) for tree in own)
+        return sum(votes, np.zeros(bins.shape[1])) / self.n_trees
 
-    @classmethod
-    def score_family(
-        cls, family: Sequence["RandomForest"], training: TrainingSet, rows: DataFrame, seed: int
-    ) -> DataFrame:
-        if not training.sizes.minority:
-            return super().score_family(family, training, rows, seed)
-        parts = [setting.part for setting in family]
-        largest = RandomForest(max(part.n_trees for part in parts), max(part.max_depth for part in parts))
-        summed = with_tree_sums(rows, largest._fit(training, seed).nodes, parts)
-        return summed.withColumn(
-            "scores", F.array(*[F.col("sums")[index] / part.n_trees for index, part in enumerate(parts)])
-        )
+    def covering(self, settings: Sequence["RandomForest"]) -> "RandomForest":
+        return RandomForest(max(other.n_trees for other in settings), max(other.max_depth for other in settings))
+
+    def _grow_tree(self, examples: Examples, draws: np.random.Generator) -> np.ndarray:
+        def candidates(n_nodes: int) -> np.ndarray:
+            return draws.random((len(FEATURES), n_nodes)).argsort(axis=0)[: math.isqrt(len(FEATURES))]
+
+        n_rows = len(examples.returned)
+        copies = np.bincount(draws.integers(n_rows, size=n_rows), minlength=n_rows)
+        weight = (copies * n_rows / (2 * np.bincount(examples.returned)[examples.returned]))[copies > 0]
+        bag = examples.where(copies > 0)
+        return grow(bag.bins, weight * bag.returned, weight, candidates, self.max_depth, self.min_split)
 
 
 @dataclass(frozen=True)
-class Boosting(Learner):
-    """Gradient-boosted trees by log loss.
+class Boosting(TreeLearner):
+    """Gradient-boosted trees by log loss, with Newton steps and a unit penalty on leaf values.
 
-    Each tree sees ``row_share`` of the rows and each split ``column_share`` of the features. A return
-    weighs ``return_weight`` times as much as a kept purchase; any weight but 1 distorts probabilities.
+    Each tree sees ``row_share`` of the rows and ``column_share`` of the features. A return weighs
+    ``return_weight`` times as much as a kept purchase; any weight but 1 distorts probabilities.
     """
 
     name: ClassVar[str] = "boosted_trees"
+    ensemble: ClassVar[type[TreeEnsemble]] = BoostedTrees
 
     n_rounds: int = 100
     max_depth: int = 3
@@ -162,32 +209,35 @@ class Boosting(Learner):
     column_share: float = 1.0
     return_weight: float = 1.0
 
-    @property
-    def family(self) -> Hashable:
-        return replace(self, n_rounds=0)
-
-    def _fit(self, training: TrainingSet, seed: int) -> BoostedTrees:
-        estimator = GBTClassifier(
-            labelCol="returned",
-            weightCol="weight",
-            maxIter=self.n_rounds,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy="all" if self.column_share == 1 else str(self.column_share),
-            seed=seed,
-        )
-        return BoostedTrees(estimator.fit(training.vectors.withColumn("weight", weight_of_returns(self.return_weight))))
-
-    @classmethod
-    def score_family(cls, family: Sequence["Boosting"], training: TrainingSet, rows: DataFrame, seed: int) -> DataFrame:
-        if not training.sizes.minority:
-            return super().score_family(family, training, rows, seed)
-        model = max(family, key=lambda setting: setting.n_rounds)._fit(training, seed).model
-        folder = new_folder(rows.sparkSession, "boosted-trees")
-        model.save(folder)
-        nodes = node_table(rows.sparkSession.read.parquet(f"{folder}/data"), F.col("treeID"))
-        weighted = nodes.withColumn("value", F.col("value") * F.get(F.lit(model.treeWeights), "tree"))
-        summed = with_tree_sums(rows, weighted, [Part(setting.n_rounds, setting.max_depth) for setting in family])
-        # Spark's boosted trees add up to half the log odds.
-        return summed.withColumn("scores", F.transform("sums", lambda margin: logistic(2 * margin)))
+    def groves(self) -> list[range]:
+        return [range(self.n_rounds)]
+
+    def grow_grove(self, examples: Examples, numbers: range, seed: int) -> Iterator[np.ndarray]:
+        bins, returned, _ = examples
+        weight = np.where(returned, self.return_weight, 1.0)
+        start = math.log(((weight * returned).sum() + 1) / ((1 - returned).sum() + 1))
+        log_odds = np.full(len(returned), start)
+        for number in numbers:
+            draws, chance = np.random.default_rng([seed, number]), _chance(log_odds)
+            sampled = weight * (draws.random(len(returned)) < self.row_share)
+            columns = np.sort(draws.permutation(len(FEATURES))[: max(1, round(self.column_share * len(FEATURES)))])
+            tree = self._grow_tree(bins, sampled * (returned - chance), sampled * chance * (1 - chance), columns)
+            log_odds += predict(tree, bins, self.max_depth)
+            if number == 0:
+                tree["value"] += start
+            yield tree
+
+    def score_grove(self, trees: Sequence[np.ndarray], numbers: range, bins: np.ndarray) -> np.ndarray:
+        return _chance(sum(predict(tree, bins, self.max_depth) for tree in trees[: self.n_rounds]))
+
+    def covering(self, settings: Sequence["Boosting"]) -> "Boosting":
+        return replace(self, n_rounds=max(other.n_rounds for other in settings))
+
+    def _grow_tree(self, bins: np.ndarray, slope: np.ndarray, curvature: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        tree = grow(bins, slope, curvature, lambda _: columns[:, None], self.max_depth, penalty=1.0, min_weight=1.0)
+        tree["value"] *= self.learning_rate
+        return tree
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))

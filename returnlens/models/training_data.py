@@ -1,23 +1,33 @@
-"""What the classifiers learn from: the held-out split, and rows laid out for Spark ML."""
+"""What the classifiers learn from: the held-out split, and the training rows as each kind of fit takes them."""
 
-import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple, TypeVar
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnlens.functions.draws import DEFAULT_SEED
+from returnlens.functions.draws import DEFAULT_SEED, Draws
+from returnlens.functions.vectors import to_matrix
+from returnlens.models.binning import Binning, unpack
 from returnlens.operators.classes import ClassSizes, hold_out
 from returnlens.operators.features import FeatureSpace, Scaling, TextCodes, coded_rows
 from returnlens.operators.oversampling import ROW_KEY
 from returnlens.schema import Z_FEATURES
 from returnlens.workspace import materialize
 
-# Fitting runs hundreds of short jobs, whose cost grows with the number of tasks. So a training set
-# uses further cores only as it can fill them, and more tasks than cores only once those are large.
-_MIN_PARTITION_ROWS = 25_000
-_MAX_PARTITION_ROWS = 2_000_000
+# Tree models learn from about this many rows at most, which bounds a fit's memory and a forest's size.
+MAX_FIT_ROWS = 500_000
+
+_BINNING_ROWS = 20_000
+_CHUNKS = 32
+
+Task = TypeVar("Task")
 
 
 @dataclass(frozen=True)
@@ -43,25 +53,67 @@ class SplitData:
         return self.rows.where(F.col("split") == "test")
 
 
+class Examples(NamedTuple):
+    """The sample inside a task, in an order that follows from the rows' keys. ``bins`` has a row per feature."""
+
+    bins: np.ndarray
+    returned: np.ndarray
+    fold: np.ndarray
+
+    def where(self, condition: np.ndarray) -> "Examples":
+        return Examples(self.bins.compress(condition, axis=1), self.returned[condition], self.fold[condition])
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored ``features`` vectors with their outcomes.
+    """Stored standardized rows with their outcome, their ``fold`` if any, and a ``draw`` from their key.
 
-    Spark ML samples by partition and position. The layout here follows from the rows' keys, so the
-    same rows and seed give the same model on the same cluster size.
+    Linear models are fitted on all rows, and tree models on the share with the lowest draws that makes
+    ``max_fit_rows``. The same rows and seed give the same trees on any layout and any cluster.
     """
 
-    vectors: DataFrame
+    rows: DataFrame
     sizes: ClassSizes
+    max_fit_rows: int = MAX_FIT_ROWS
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "TrainingSet":
-        sizes = ClassSizes.of(rows)
-        busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, sizes.total // _MIN_PARTITION_ROWS)
-        partitions = max(1, busy_cores, math.ceil(sizes.total / _MAX_PARTITION_ROWS))
-        key = [name for name in ROW_KEY if name in rows.columns]
-        laid_out = rows.repartition(partitions, *key).sortWithinPartitions(*key)
-        return cls(materialize(with_vectors(laid_out).select("features", "returned")), sizes)
+    def of(cls, rows: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> "TrainingSet":
+        draw = Draws(DEFAULT_SEED, *[name for name in ROW_KEY if name in rows.columns]).uniform("fit")
+        fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
+        stored = materialize(rows.select(*Z_FEATURES, "returned", fold.alias("fold"), draw.alias("draw")))
+        return cls(stored, ClassSizes.of(stored), max_fit_rows)
+
+    @cached_property
+    def binning(self) -> Binning:
+        return Binning.fit(to_matrix(self._sample(_BINNING_ROWS).select(F.array(*Z_FEATURES)).toArrow()[0]))
+
+    def run_fits(
+        self, tasks: Sequence[Task], fit: Callable[[Task, Examples], Iterable[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """Shuffle the binned sample, ten bytes a row, to one Spark task per entry of ``tasks``, and fit there."""
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            chunks = pa.Table.from_batches(batches).sort_by("chunk")
+            cells, returned, fold = (pc.list_flatten(chunks[name]).to_numpy() for name in ("cell", "returned", "fold"))
+            yield from fit(tasks[chunks["task"][0].as_py()], Examples(unpack(cells), returned, fold))
+
+        copies = self._chunks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(tasks) - 1))))
+        return copies.repartitionById(len(tasks), "task").mapInArrow(run, schema)
+
+    @cached_property
+    def _chunks(self) -> DataFrame:
+        labels = [F.col(name).cast("byte").alias(name) for name in ("returned", "fold")]
+        example = F.struct("draw", self.binning.cell().alias("cell"), *labels)
+        return (
+            self._sample(self.max_fit_rows)
+            .select(F.pmod(F.hash("draw"), _CHUNKS).alias("chunk"), example.alias("example"))
+            .groupBy("chunk")
+            .agg(F.sort_array(F.collect_list("example")).alias("examples"))
+            .select("chunk", "examples.cell", "examples.returned", "examples.fold")
+        )
+
+    def _sample(self, n_rows: int) -> DataFrame:
+        return self.rows.where(F.col("draw") * self.sizes.total < n_rows)
 
 
 def with_vectors(rows: DataFrame) -> DataFrame:

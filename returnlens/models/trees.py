@@ -1,114 +1,89 @@
-"""Scoring with a part of a fitted tree ensemble.
+"""Regression trees over binned features, the building block of both the forest and the boosted model.
 
-Smaller settings are contained in a larger fit: fewer trees are its first trees, and a lower depth or
-a stricter split rule is the same tree, left earlier. Spark ML can only score with a whole model, so
-the nodes are read from its saved form and walked here. One fit then answers for many grid points.
+A full search grows some 15,000 trees. Spark ML would spend a job on every level of each, and draw its
+samples by partition. Here a tree grows inside one task, and Spark runs the fits side by side.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from returnlens.functions.vectors import to_lists, to_matrix
-from returnlens.schema import Z_FEATURES
-from returnlens.session import shuffle_partitions
-from returnlens.workspace import materialize
-
-# Trees are broadcast in groups of at most this many nodes, about 70 MB, or else one at a time.
-BROADCAST_NODES = 2_000_000
-
-Tree = Mapping[str, np.ndarray]
-
-
-class Part(NamedTuple):
-    """The first ``n_trees``, cut off at ``max_depth`` and at nodes with under ``min_split`` rows."""
-
-    n_trees: int
-    max_depth: int
-    min_split: int = 2
-
-
-def node_table(saved_nodes: DataFrame, tree: Column) -> DataFrame:
-    """Flatten the ``data`` table of a saved Spark ML ensemble of regression trees.
-
-    A leaf is its own two children. ``decrease`` is the weighted impurity that a node's split removes.
+BIN_BITS = 6
+BINS = 2**BIN_BITS
+
+# A tree is an array of nodes. A row goes to node ``left`` if its bin is at most ``cut``, and else to the
+# node after that. A leaf is its own ``left``, with a cut that no bin exceeds.
+NODE = np.dtype(
+    [("feature", "u1"), ("cut", "u1"), ("left", "<i4"), ("n_rows", "<i4"), ("value", "<f4"), ("gain", "<f4")]
+)
+
+
+def grow(
+    bins: np.ndarray,
+    target: np.ndarray,
+    weight: np.ndarray,
+    candidates: Callable[[int], np.ndarray],
+    max_depth: int,
+    min_split: int = 2,
+    penalty: float = 0.0,
+    min_weight: float = 1e-6,
+) -> np.ndarray:
+    """Grow a tree level by level. ``bins`` has one row per feature.
+
+    A node's value is its summed ``target`` over its summed ``weight`` plus the ``penalty``. For a level of
+    n nodes, ``candidates(n)`` gives the features to try: a column per node, or one column for all.
     """
-    node = F.col("nodeData")
-    is_leaf, weight = node["leftChild"] < 0, node["impurityStats"][0]
-    return saved_nodes.select(
-        tree.alias("tree"),
-        node["id"].alias("node"),
-        F.when(is_leaf, node["id"]).otherwise(node["leftChild"]).alias("left"),
-        F.when(is_leaf, node["id"]).otherwise(node["rightChild"]).alias("right"),
-        F.when(is_leaf, 0).otherwise(node["split"]["featureIndex"]).alias("feature"),
-        F.when(is_leaf, 0.0).otherwise(node["split"]["leftCategoriesOrThreshold"][0]).alias("threshold"),
-        node["rawCount"].alias("n_rows"),
-        F.when(is_leaf, 0.0).otherwise(node["gain"] * weight).alias("decrease"),
-        node["prediction"].alias("value"),
-    )
-
-
-def with_tree_sums(rows: DataFrame, nodes: DataFrame, parts: Sequence[Part]) -> DataFrame:
-    """Add ``sums``: per part, the total ``value`` of the nodes at which the row leaves its trees."""
-    # Walking hundreds of trees costs so much per row that spreading the rows evenly always pays.
-    summed = rows.repartition(shuffle_partitions(rows.sparkSession)).withColumn("sums", F.lit([0.0] * len(parts)))
-    for first, last in _tree_groups(nodes):
-        summed = _add_trees(summed, nodes.where(F.col("tree").between(first, last)), parts)
-    return summed
-
-
-def _tree_groups(nodes: DataFrame) -> Iterator[tuple[int, int]]:
-    """The first and last tree number of each group."""
-    sizes = [size for _, size in sorted(nodes.groupBy("tree").count().collect())]
-    first = filled = 0
-    for tree, size in enumerate(sizes):
-        if filled and filled + size > BROADCAST_NODES:
-            yield first, tree - 1
-            first, filled = tree, 0
-        filled += size
-    yield first, len(sizes) - 1
-
-
-def _add_trees(rows: DataFrame, nodes: DataFrame, parts: Sequence[Part]) -> DataFrame:
-    trees = rows.sparkSession.sparkContext.broadcast(_split_by_tree(nodes.drop("decrease").toArrow()))
-
-    @F.arrow_udf("array<double>")
-    def add(vectors: pa.Array, sums: pa.Array) -> pa.Array:
-        totals = to_matrix(sums) + _sum_trees(trees.value, to_matrix(vectors), parts)
-        return to_lists(np.arange(len(sums)).repeat(len(parts)), totals.ravel(), len(sums))
-
-    summed = materialize(rows.withColumn("sums", add(F.array(*Z_FEATURES), "sums")))
-    trees.unpersist()
-    return summed
-
-
-def _split_by_tree(nodes: pa.Table) -> dict[int, Tree]:
-    ordered = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-    numbers, starts = np.unique(ordered["tree"].to_numpy(), return_index=True)
-    names = [name for name in ordered.column_names if name not in ("tree", "node")]
-    pieces = zip(*[np.split(ordered[name].to_numpy(), starts[1:]) for name in names])
-    return {number: dict(zip(names, arrays)) for number, arrays in zip(numbers.tolist(), pieces)}
-
-
-def _sum_trees(trees: Mapping[int, Tree], features: np.ndarray, parts: Sequence[Part]) -> np.ndarray:
-    sums = np.zeros((len(features), len(parts)))
-    for number, tree in trees.items():
-        cuts = {index: (part.max_depth, part.min_split) for index, part in enumerate(parts) if number < part.n_trees}
-        values = {cut: _walk(tree, features, *cut) for cut in set(cuts.values())}
-        for index, cut in cuts.items():
-            sums[:, index] += values[cut]
-    return sums
-
-
-def _walk(tree: Tree, features: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:
-    every_row = np.arange(len(features))
-    at = np.zeros(len(features), int)
+    levels, node, first, width = [], np.zeros(len(target), np.intp), 0, 1
+    while width:
+        level = np.zeros(width, NODE)
+        level["left"], level["cut"] = first + np.arange(width), BINS - 1
+        level["n_rows"] = np.bincount(node, minlength=width)
+        level["value"] = np.bincount(node, target, width) / (np.bincount(node, weight, width) + penalty)
+        levels.append(level)
+        if len(levels) > max_depth:
+            break
+
+        tried = candidates(width)
+        seen = bins[tried[:, 0]] if tried.shape[1] == 1 else np.take_along_axis(bins, tried[:, node], axis=0)
+        gains = _split_gains(seen + node * BINS, target, weight, width, penalty, min_weight)
+        splits = np.flatnonzero((gains.max(axis=1) > 1e-9) & (level["n_rows"] >= min_split))
+        best = gains.argmax(axis=1)[splits]
+        level["feature"][splits] = np.broadcast_to(tried, (len(tried), width))[best // BINS, splits]
+        level["cut"][splits], level["gain"][splits] = best % BINS, gains[splits, best]
+        first, width = first + width, 2 * len(splits)
+        level["left"][splits] = np.arange(first, first + width, 2)
+
+        node = _descend(level, node, bins) - first
+        if (node < 0).any():
+            moving = np.flatnonzero(node >= 0)
+            node, bins, target, weight = node[moving], bins.take(moving, axis=1), target[moving], weight[moving]
+    return np.concatenate(levels)
+
+
+def predict(tree: np.ndarray, bins: np.ndarray, max_depth: int, min_split: int = 2) -> np.ndarray:
+    """Each row's value. A lower depth or a stricter split rule than the tree was grown with leaves it earlier."""
+    if min_split > 2:
+        tree, small = tree.copy(), np.flatnonzero(tree["n_rows"] < min_split)
+        tree["left"][small], tree["cut"][small] = small, BINS - 1
+    node = np.zeros(bins.shape[1], np.intp)
     for _ in range(max_depth):
-        goes_left = features[every_row, tree["feature"][at]] <= tree["threshold"][at]
-        child = np.where(goes_left, tree["left"][at], tree["right"][at])
-        at = np.where(tree["n_rows"][at] >= min_split, child, at)
-    return tree["value"][at]
+        node = _descend(tree, node, bins)
+    return tree["value"].astype(float)[node]
+
+
+def _descend(nodes: np.ndarray, at: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    tested = bins.take((nodes["feature"].astype(np.intp) * len(at)).take(at) + np.arange(len(at)))
+    return nodes["left"].astype(np.intp).take(at) + (tested > nodes["cut"].take(at))
+
+
+def _split_gains(
+    slots: np.ndarray, target: np.ndarray, weight: np.ndarray, width: int, penalty: float, min_weight: float
+) -> np.ndarray:
+    """Per node, the gain of every cut of every tried feature, from each row's slot in their histograms."""
+    histograms = [[np.bincount(feature, amount, width * BINS) for feature in slots] for amount in (target, weight)]
+    below, weight_below = np.reshape(histograms, (2, len(slots), width, BINS)).cumsum(axis=-1)
+    above, weight_above = below[..., -1:] - below, weight_below[..., -1:] - weight_below
+    damping = penalty or np.finfo(float).tiny
+    fit = below**2 / (weight_below + damping) + above**2 / (weight_above + damping)
+    gains = (fit - fit[..., -1:]) * (np.minimum(weight_below, weight_above) >= min_weight)
+    return gains.transpose(1, 0, 2).reshape(width, -1)

@@ -16,7 +16,7 @@ from returnlens.functions.common import total
 from returnlens.functions.draws import DEFAULT_SEED, Draws
 from returnlens.operators.classes import ClassSizes
 from returnlens.operators.joins import join_for, lookup_join
-from returnlens.operators.neighbours import EXACT, nearest_neighbours
+from returnlens.operators.neighbours import EXACT, Reach, nearest_neighbours
 from returnlens.operators.ordering import shuffle_rows
 from returnlens.schema import Z_FEATURES
 from returnlens.sources.tables import literal_table
@@ -42,7 +42,7 @@ class Oversampler:
     rows: DataFrame
     seed: int = DEFAULT_SEED
     k: int = NEIGHBOURS
-    reach: float = EXACT
+    reach: Reach = EXACT
 
     @cached_property
     def sizes(self) -> ClassSizes:
@@ -95,6 +95,10 @@ class Oversampler:
         starts = lookup_join(drawn, materialize(places.drop("group_size")), ["place"])
         return self._interpolate(starts, "smote")
 
+    def balanced(self) -> DataFrame:
+        """The real rows and those of SMOTE, with ``ROW_KEY``, outcome and features."""
+        return as_originals(self.rows).unionByName(self.smote()).drop("neighbour_id", "gap")
+
     def adasyn(self) -> DataFrame:
         """The rows that the ``allocation`` calls for. ``copy_no`` counts within each minority row."""
         last_copy = F.least(F.col("first_copy") + _COPIES_PER_RUN - 1, F.col("n_synthetic"))

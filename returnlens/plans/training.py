@@ -2,7 +2,8 @@
 
 Unless a job says otherwise, a fifth of each class is held out and shapes neither scaling nor model.
 The searches cross-validate on training rows that SMOTE has already balanced. Their ``mean_f1`` is
-therefore optimistic and only ranks settings; quality is what the held-out rows show.
+therefore optimistic and only ranks settings; quality is what the held-out rows show. Tree models
+learn from a sample if there are more than ``max_fit_rows`` training rows; all rows are scored.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 from returnlens.concurrency import map_concurrently
 from returnlens.functions.classification import CONFUSION_COUNTS, COUNT_METRICS, predicts_return
 from returnlens.functions.draws import DEFAULT_SEED
+from returnlens.models.calibration import Calibration
 from returnlens.models.classifiers import Classifier
 from returnlens.models.learners import Boosting, Learner, RandomForest
 from returnlens.models.return_model import EVERYDAY_LEARNER, ReturnModel
 from returnlens.models.search import BOOSTING_GRID, FOREST_GRID, FULL_GRIDS, LOGISTIC_GRID, Grid, SearchResult, search
-from returnlens.models.training_data import SplitData, TrainingSet
+from returnlens.models.training_data import MAX_FIT_ROWS, SplitData, TrainingSet
 from returnlens.operators import classes, evaluation, features
-from returnlens.operators.oversampling import Oversampler, as_originals
+from returnlens.operators.oversampling import Oversampler
+from returnlens.schema import FEATURES
 from returnlens.sources import settings
 from returnlens.sources.csv_files import write_reports
 from returnlens.sources.tables import literal_table, read_transactions
@@ -37,15 +40,22 @@ def train_and_compare(
     folder: str,
     grids: Sequence[Grid] = FULL_GRIDS,
     seed: int = DEFAULT_SEED,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
-    """Tune a model per grid, save it under ``models/NAME``, and compare all on the held-out rows."""
+    """Tune a model per grid, save it under ``models/NAME``, and compare all on the held-out rows.
+
+    The comparison uses raw scores and the default threshold. Each model is saved with a calibration from
+    the real training rows, and with the threshold of its best held-out F1.
+    """
     spark = transactions.sparkSession
     data = SplitData.of(transactions, seed)
     oversampler = Oversampler(data.train, seed)
-    results = _tune(data, oversampler, grids, folder)
+    results = _tune(oversampler, grids, max_fit_rows)
     classifiers = {name: result.classifier for name, result in results.items()}
 
-    ranked = evaluation.rank_scores(_held_out_scores(data, classifiers), ["model"])
+    scores = materialize(_held_out_scores(data, classifiers))
+    sweeps = _save_tuned(data, classifiers, scores, folder)
+    ranked = evaluation.rank_scores(scores, ["model"])
     listed = literal_table(spark, enumerate(classifiers), "listed int, model string")
     metrics = listed.join(evaluation.ranking_metrics(ranked, ["model"]), "model", "left")
     marked = evaluation.mark_best_model(metrics.fillna(0, ["n", *CONFUSION_COUNTS, *COUNT_METRICS]), "listed")
@@ -60,6 +70,8 @@ def train_and_compare(
             "row_usage": features.row_usage(transactions),
             "split_sizes": classes.split_report(data.rows),
             **{f"search_{name}": result.table(spark) for name, result in results.items()},
+            "f1_by_threshold": sweeps.orderBy("model", "threshold_pct"),
+            "best_threshold": sweeps.where("is_best"),
             "roc_points": evaluation.roc_points(ranked, ["model"]),
             "confusion_matrices": evaluation.confusion_cells(comparison, ["model"]),
             "metric_values": evaluation.metric_values(comparison),
@@ -76,11 +88,12 @@ def return_model_training_job(
     output_dir: str | None = None,
     grids: Sequence[Grid] = FULL_GRIDS,
     seed: int = DEFAULT_SEED,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """From the raw table to three tuned, saved and compared classifiers, with all training reports."""
     folder = output_folder(spark, output_dir, "training")
     targets = settings.metric_targets(spark, data_dir)
-    return train_and_compare(read_transactions(spark, data_dir), targets, folder, grids, seed)
+    return train_and_compare(read_transactions(spark, data_dir), targets, folder, grids, seed, max_fit_rows)
 
 
 def threshold_tuning_job(
@@ -89,16 +102,33 @@ def threshold_tuning_job(
     output_dir: str | None = None,
     learner: Learner = EVERYDAY_LEARNER,
     seed: int = DEFAULT_SEED,
+    model_dir: str | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
-    """Train a boosted model and find the decision threshold with its best F1 on held-out rows."""
-    data = SplitData.of(read_transactions(spark, data_dir), seed)
-    scores = learner.fit(TrainingSet.of(data.train), seed).score(data.test)
-    sweep = materialize(_test_report(evaluation.sweep_thresholds(scores, []), "threshold_pct", "is_best"))
-    reports = {"f1_by_threshold": sweep.orderBy("threshold_pct"), "best_threshold": sweep.where("is_best")}
-    write_reports(spark, output_folder(spark, output_dir, "threshold-tuning"), reports)
+    """Find the decision threshold with a saved model's best F1 on held-out rows, and store it with the model.
+
+    Without ``model_dir``, a boosted model is first trained and saved as ``model``. A given one is not
+    refitted; pass the ``seed`` it was trained with, so that the same rows are held out.
+    """
+    folder, transactions = output_folder(spark, output_dir, "threshold-tuning"), read_transactions(spark, data_dir)
+    if model_dir is None:
+        model_dir, data = f"{folder}/model", SplitData.of(transactions, seed)
+        ReturnModel(data.space, learner.fit(TrainingSet.of(data.train, max_fit_rows), seed)).save(spark, model_dir)
+    model = ReturnModel.load(spark, model_dir)
+    scores = model.score(held_out_transactions(transactions, seed)).withColumnRenamed("pred_return_prob", "score")
+    sweep = materialize(_test_report(evaluation.sweep_thresholds(scores.dropna(), []), "threshold_pct", "is_best"))
+    best = sweep.where("is_best")
+    replace(model, threshold_pct=best.first().threshold_pct).save_settings(spark, model_dir)
+    write_reports(spark, folder, {"f1_by_threshold": sweep.orderBy("threshold_pct"), "best_threshold": best})
     return sweep
 
 
+def held_out_transactions(transactions: DataFrame, seed: int) -> DataFrame:
+    """The id, raw features and outcome of the rows that training with this seed holds out."""
+    usable = transactions.where(features.is_usable()).select("transaction_id", *FEATURES, "returned").distinct()
+    return classes.hold_out(usable, seed=seed).where(F.col("split") == "test").drop("split")
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str, grid: Grid = LOGISTIC_GRID) -> DataFrame:
     """The interpretable baseline: coefficients and odds ratios at each regularization strength.
 
@@ -119,10 +149,11 @@ def random_forest_scores(
     output_dir: str | None = None,
     learner: RandomForest = STANDARD_FOREST,
     seed: int = DEFAULT_SEED,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Train and save a class-weighted random forest, and score training and held-out rows."""
     data = SplitData.of(read_transactions(spark, data_dir), seed)
-    forest = learner.fit(TrainingSet.of(data.train), seed)
+    forest = learner.fit(TrainingSet.of(data.train, max_fit_rows), seed)
     return _save_and_score(data, forest, output_folder(spark, output_dir, "forest"))
 
 
@@ -132,10 +163,11 @@ def boosted_trees_scores(
     output_dir: str | None = None,
     learner: Boosting = STANDARD_BOOSTING,
     seed: int = DEFAULT_SEED,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Train and save boosted trees with returns weighted up, and score training and held-out rows."""
     data = SplitData.of(read_transactions(spark, data_dir), seed)
-    training = TrainingSet.of(data.train)
+    training = TrainingSet.of(data.train, max_fit_rows)
     boosted = replace(learner, return_weight=training.sizes.kept_per_return).fit(training, seed)
     return _save_and_score(data, boosted, output_folder(spark, output_dir, "boosting"))
 
@@ -148,17 +180,25 @@ def logistic_grid_search(
 
 
 def random_forest_grid_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = FOREST_GRID
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grid: Grid = FOREST_GRID,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Choose the forest's size, depth and split rule by three-fold F1, and save the winner."""
-    return _search_report(spark, data_dir, output_dir, grid)
+    return _search_report(spark, data_dir, output_dir, grid, max_fit_rows)
 
 
 def boosted_trees_grid_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = BOOSTING_GRID
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grid: Grid = BOOSTING_GRID,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Choose the boosted model's size, depth, rate and sampling by three-fold F1, and save the winner."""
-    return _search_report(spark, data_dir, output_dir, grid).drop("return_weight")
+    return _search_report(spark, data_dir, output_dir, grid, max_fit_rows).drop("return_weight")
 
 
 def feature_importances(
@@ -166,31 +206,47 @@ def feature_importances(
     data_dir: str,
     learners: Sequence[Learner] = (STANDARD_FOREST, STANDARD_BOOSTING),
     seed: int = DEFAULT_SEED,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """The ten features ranked by how much a forest and a boosted model of all usable rows use them."""
     _, matrix = features.standardize(read_transactions(spark, data_dir))
-    training = TrainingSet.of(matrix)
+    training = TrainingSet.of(matrix, max_fit_rows)
     fitted = map_concurrently(spark, lambda learner: (learner.name, learner.fit(training, seed)), learners)
     return _importances(spark, dict(fitted))
 
 
-def _tune(data: SplitData, oversampler: Oversampler, grids: Sequence[Grid], folder: str) -> dict[str, SearchResult]:
-    """Search each grid on the balanced training rows and save its refitted winner."""
-    spark = data.rows.sparkSession
-    balanced = materialize(as_originals(data.train).unionByName(oversampler.smote()).drop("neighbour_id", "gap"))
+def _tune(oversampler: Oversampler, grids: Sequence[Grid], max_fit_rows: int) -> dict[str, SearchResult]:
+    """Search each grid on the balanced training rows."""
+    balanced, return_weight = materialize(oversampler.balanced()), oversampler.sizes.kept_per_return
 
     def tune(grid: Grid) -> tuple[str, SearchResult]:
-        result = search(balanced, grid.weighting_returns(oversampler.sizes.kept_per_return), oversampler.seed)
-        ReturnModel(data.space, result.classifier).save(spark, f"{folder}/models/{grid.name}")
-        return grid.name, result
+        return grid.name, search(balanced, grid.weighting_returns(return_weight), oversampler.seed, max_fit_rows)
 
-    return dict(map_concurrently(spark, tune, grids))
+    return dict(map_concurrently(balanced.sparkSession, tune, grids))
 
 
-def _search_report(spark: SparkSession, data_dir: str, output_dir: str | None, grid: Grid) -> DataFrame:
+def _save_tuned(data: SplitData, classifiers: Mapping[str, Classifier], scores: DataFrame, folder: str) -> DataFrame:
+    """Save each model with its calibration and best threshold. Returns the sweeps of the held-out ``scores``."""
+    spark, sweeps = scores.sparkSession, materialize(evaluation.sweep_thresholds(scores, ["model"]))
+    best = dict(sweeps.where("is_best").select("model", "threshold_pct").collect())
+
+    def save(name: str) -> None:
+        calibration = Calibration.fit(classifiers[name].score(data.train))
+        model = ReturnModel(data.space, classifiers[name], calibration, best.get(name, ReturnModel.threshold_pct))
+        model.save(spark, f"{folder}/models/{name}")
+
+    map_concurrently(spark, save, classifiers)
+    return sweeps
+
+
+def _search_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None, grid: Grid, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     data = SplitData.of(read_transactions(spark, data_dir))
-    result = _tune(data, Oversampler(data.train), [grid], output_folder(spark, output_dir, "search"))[grid.name]
-    metrics = evaluation.all_metrics(_held_out_scores(data, {grid.name: result.classifier}), ["model"])
+    result = _tune(Oversampler(data.train), [grid], max_fit_rows)[grid.name]
+    scores = materialize(_held_out_scores(data, {grid.name: result.classifier}))
+    _save_tuned(data, {grid.name: result.classifier}, scores, output_folder(spark, output_dir, "search"))
+    metrics = evaluation.all_metrics(scores, ["model"])
     roc_auc = metrics.agg(F.max("roc_auc")).scalar()
     return result.table(spark).withColumn("test_roc_auc", F.when(F.col("is_best"), roc_auc))
 

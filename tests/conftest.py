@@ -50,15 +50,26 @@ def spread_out(configure) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """Enough transactions for a model to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

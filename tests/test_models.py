@@ -3,11 +3,13 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnlens.models import search, trees
+from returnlens.models import classifiers, search, trees
+from returnlens.models.binning import unpack
+from returnlens.models.calibration import Calibration
 from returnlens.models.learners import Boosting, Logistic, RandomForest
 from returnlens.models.return_model import ReturnModel
 from returnlens.models.training_data import SplitData, TrainingSet, with_vectors
@@ -53,41 +55,78 @@ def test_logistic_coefficients_are_the_optimum(spark, request, tables):
         np.testing.assert_allclose(terms.set_index("term").coefficient[["intercept", *FEATURES]], optimum, atol=1e-4)
 
 
-def test_a_stored_tree_scores_and_ranks_features_as_spark_ml_does(data, training):
-    weighted = training.vectors.withColumn("weight", training.sizes.balanced_weight())
-    options = {"labelCol": "returned", "weightCol": "weight", "predictionCol": "score", "featureSubsetStrategy": "3"}
-    native = RandomForestRegressor(numTrees=1, maxDepth=9, seed=5, **options).fit(weighted)
-    expected = native.transform(with_vectors(data.test))
-    forest = RandomForest(n_trees=1, max_depth=9).fit(training, seed=5)
-    np.testing.assert_allclose(by_id(forest.score(data.test), "score"), by_id(expected, "score"))
-    np.testing.assert_allclose(list(forest.importances().values()), native.featureImportances.toArray())
+def test_a_tree_splits_and_predicts_as_spark_ml_does(spark):
+    draws = np.random.default_rng(0)
+    bins, weight = draws.integers(0, 9, (10, 600), dtype=np.uint8), draws.uniform(0.5, 2, 600)
+    outcome = draws.random(600) + 0.1 * bins[3] * (bins[7] > 4)
+    columns = pd.DataFrame(bins.T, columns=Z, dtype=float).assign(label=outcome, weight=weight)
+    rows = with_vectors(spark.createDataFrame(columns.assign(transaction_id=range(600))))
+    native = DecisionTreeRegressor(maxDepth=4, weightCol="weight").fit(rows)
+    tree = trees.grow(bins, weight * outcome, weight, lambda _: np.arange(10)[:, None], max_depth=4)
+    np.testing.assert_allclose(trees.predict(tree, bins, 4), by_id(native.transform(rows), "prediction"), rtol=1e-6)
 
 
-def test_parts_of_a_forest_stop_where_their_settings_say(data, training, monkeypatch):
-    nodes = RandomForest(n_trees=10, max_depth=7).fit(training).nodes
-    monkeypatch.setattr(trees, "BROADCAST_NODES", nodes.count() // 2)
-    parts = [trees.Part(10, 7), trees.Part(4, 7, min_split=60), trees.Part(10, 2)]
-    summed = trees.with_tree_sums(data.test, nodes, parts).collect()
-    stored = {(node.tree, node.node): node for node in nodes.collect()}
-    assert len({(stored[tree, 0].n_rows, stored[tree, 0].decrease) for tree in range(10)}) == 10
+def test_leaving_a_tree_early_equals_growing_a_smaller_one():
+    draws = np.random.default_rng(1)
+    bins, outcome = draws.integers(0, 64, (10, 500), dtype=np.uint8), draws.integers(0, 2, 500).astype(float)
 
-    def value(row, tree: int, part: trees.Part) -> float:
-        node = stored[tree, 0]
-        for _ in range(part.max_depth):
-            if node.n_rows >= part.min_split:
-                node = stored[tree, node.left if row[Z[node.feature]] <= node.threshold else node.right]
-        return node.value
+    def grown(*limits: int) -> np.ndarray:
+        return trees.grow(bins, outcome, np.ones(500), lambda n: np.tile(np.arange(10)[:, None], n), *limits)
 
-    for row in summed:
-        assert row.sums == pytest.approx([sum(value(row, n, part) for n in range(part.n_trees)) for part in parts])
+    assert (trees.predict(grown(40, 2), bins, 40) == outcome).all()
+    for limits in [(3, 2), (40, 25), (6, 5)]:
+        assert (trees.predict(grown(40, 2), bins, *limits) == trees.predict(grown(*limits), bins, 40)).all()
 
 
-def test_the_first_boosted_trees_score_like_a_shorter_fit(data, training):
-    longer = Boosting(n_rounds=6, max_depth=2, row_share=0.8, column_share=0.8, return_weight=2.0)
-    family = [replace(longer, n_rounds=3), longer]
-    shared = by_id(Boosting.score_family(family, training, data.test, seed=5), "scores")
-    for member, setting in enumerate(family):
-        np.testing.assert_allclose(shared[:, member], by_id(setting.fit(training, seed=5).score(data.test), "score"))
+def test_a_forest_scores_by_the_mean_of_its_trees_however_it_is_tiled(data, training, monkeypatch):
+    monkeypatch.setattr(classifiers, "CELLS_PER_TASK", 200)
+    forest = RandomForest(n_trees=13, max_depth=7).fit(training)
+    stored = [np.frombuffer(row.nodes, trees.NODE) for row in forest.trees.collect()]
+    assert len({tree.tobytes() for tree in stored}) == 13
+    bins = unpack(by_id(data.test.withColumn("cell", forest.binning.cell()), "cell"))
+    expected = np.mean([trees.predict(tree, bins, 7) for tree in stored], axis=0)
+    np.testing.assert_allclose(by_id(forest.score(data.test), "score"), expected)
+
+
+@pytest.mark.parametrize("learner", [RandomForest(12, 6), Boosting(6, row_share=0.8, column_share=0.8)])
+def test_the_layout_of_the_rows_does_not_change_a_tree_model(data, configure, spread_out, learner):
+    def fitted(partitions: int) -> list:
+        configure("spark.sql.shuffle.partitions", partitions)
+        return sorted(learner.fit(TrainingSet.of(data.train.repartition(partitions))).trees.collect())
+
+    assert fitted(1) == fitted(5)
+
+
+def test_tree_models_learn_from_a_bounded_sample(data):
+    (tree,) = Boosting(1).fit(TrainingSet.of(data.train, max_fit_rows=400)).trees.collect()
+    assert np.frombuffer(tree.nodes, trees.NODE)["n_rows"][0] == pytest.approx(400, abs=60)
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        [Boosting(3, row_share=0.8, return_weight=2.0), Boosting(6, row_share=0.8, return_weight=2.0), Boosting(2)],
+        [RandomForest(11, 3), RandomForest(14, 6)],
+    ],
+    ids=["boosting", "forest"],
+)
+def test_a_shared_fit_scores_a_fold_like_a_fit_of_its_own(training, settings):
+    folded = replace(training, rows=training.rows.withColumn("fold", (F.col("draw") < 0.3).cast("int")))
+    shared = settings[0].score_folds(settings, folded, 2, seed=5).where("setting = 0 AND fold = 1").toPandas()
+    without_fold = replace(folded, rows=folded.rows.where("fold = 0"))
+    vars(without_fold)["binning"] = folded.binning
+    alone = settings[0].fit(without_fold, seed=5).score(folded.rows.where("fold = 1")).toPandas()
+    for outcome in (0, 1):
+        found, expected = (sorted(scores.score[scores.returned == outcome]) for scores in (shared, alone))
+        np.testing.assert_allclose(found, expected)
+
+
+def test_calibration_pools_falling_rates_and_never_falls(spark):
+    seen = [(0.2, 1)] + [(0.2, 0)] * 9 + [(0.5, 1), (0.5, 1), (0.7, 0), (0.7, 0)] + [(0.9, 1)] * 4 + [(0.9, 0)]
+    calibration = Calibration.fit(literal_table(spark, seen, "score double, returned int"))
+    asked = literal_table(spark, [[0.0], [0.2], [0.4025], [0.6], [1.0], [None]], "score double")
+    found = [chance for (chance,) in asked.select(calibration.of(F.col("score"))).collect()]
+    assert found == pytest.approx([0.1, 0.1, 0.3025, 0.5, 0.8, None])
 
 
 def test_cross_validation_averages_the_f1_of_the_left_out_folds(data):
@@ -107,8 +146,9 @@ def test_cross_validation_averages_the_f1_of_the_left_out_folds(data):
 
 
 def test_the_full_grids_need_far_fewer_fits_than_they_have_settings():
-    sizes = [(len(grid.settings), len({setting.family for setting in grid.settings})) for grid in search.FULL_GRIDS]
-    assert sizes == [(4, 4), (8, 1), (48, 24)]
+    logistic, *grids = [grid.settings for grid in search.FULL_GRIDS]
+    sizes = [(len(settings), len({setting.covering(settings) for setting in settings})) for settings in grids]
+    assert len(logistic) == 4 and sizes == [(8, 1), (48, 24)]
 
 
 @pytest.mark.parametrize("learner", [Logistic(), RandomForest(3, 4, 50), Boosting(3)], ids=lambda learner: learner.name)
@@ -138,6 +178,5 @@ def test_a_loaded_model_scores_as_before_and_flags_what_it_cannot(spark, data, t
 
 def test_with_one_class_every_row_gets_that_class(data):
     only_returns = TrainingSet.of(data.train.where(F.col("returned") == 1))
-    scores = RandomForest.score_family([RandomForest(2), RandomForest(3)], only_returns, data.test, seed=5)
-    assert (by_id(scores, "scores") == [1.0, 1.0]).all()
+    assert (by_id(RandomForest(2).fit(only_returns).score(data.test), "score") == 1.0).all()
     assert pd.Series(Boosting().fit(only_returns).importances()).eq(0).all()
