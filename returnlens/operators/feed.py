@@ -9,10 +9,12 @@ from returnlens.sources.keyed_table import KeyedTable
 from returnlens.workspace import materialize
 
 
-def latest_message(messages: DataFrame) -> Column:
-    """Aggregate: the message that was sent last, the greater id winning a tie, as a struct."""
-    content = [name for name in messages.columns if name not in ("transaction_id", "sent_at", "message_id")]
-    return F.max(F.struct("sent_at", "message_id", *content))
+def latest_messages(messages: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each purchase's message that was sent last, the greater id winning a tie, with further named aggregates."""
+    content = messages.drop("transaction_id", "sent_at", "message_id", *aggregates).columns
+    latest = F.max(F.struct("sent_at", "message_id", *content)).alias("latest")
+    purchases = messages.groupBy("transaction_id").agg(latest, *[it.alias(name) for name, it in aggregates.items()])
+    return purchases.select("transaction_id", "latest.*", *aggregates)
 
 
 def pending_changes(table: KeyedTable, messages: DataFrame, batch: int) -> DataFrame:
@@ -21,8 +23,7 @@ def pending_changes(table: KeyedTable, messages: DataFrame, batch: int) -> DataF
     The struct ``previous`` is the row that it replaces, null for a new purchase. A stored row that
     came from no message is older than any. Repeated and overtaken messages change nothing.
     """
-    latest = messages.groupBy("transaction_id").agg(latest_message(messages).alias("message"))
-    incoming = materialize(latest.select("transaction_id", "message.*"))
+    incoming = materialize(latest_messages(messages))
     stored = table.read_keys(incoming, before=batch).select("transaction_id", F.struct("*").alias("previous"))
     is_newer = F.struct("sent_at", "message_id") > F.struct("previous.sent_at", "previous.message_id")
     return incoming.join(stored, "transaction_id", "left").where(F.isnull("previous.sent_at") | is_newer)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from returnlens.concurrency import map_concurrently
 from returnlens.operators import customers, feed
-from returnlens.operators.joins import join_for
 from returnlens.operators.valuation import roll_up
 from returnlens.schema import TRANSACTION_COLUMNS
 from returnlens.sources.keyed_table import DELETED, KeyedTable
@@ -64,22 +64,26 @@ def refresh_customer_totals(
     """Keep stored totals per customer current while the feed is applied in batches.
 
     The first run builds the totals from the shop's transactions. A batch then rewrites only the
-    customers it touches, and removes those whose last purchase it moved to another account.
+    customers it touches, and removes those whose last purchase it moved to another account. The
+    purchases are stored both by id and by customer, so that neither lookup reads the whole table.
     """
     folder = output_folder(spark, output_dir, "customer-totals")
     base = _before_any_message(read_transactions(spark, data_dir).select(*_TOTALS_INPUT))
     messages = read_table(spark, data_dir, "transaction_feed").select(*base.columns)
+    by_customer = KeyedTable(spark, f"{folder}/purchases_by_customer", base.schema, ["customer_id", "transaction_id"])
     base = base.withColumn("former_customer_id", F.lit(None).cast("bigint"))
     purchases = KeyedTable(spark, f"{folder}/purchases", base.schema, ["transaction_id"])
     totals = KeyedTable(spark, f"{folder}/customer_totals", roll_up(base, _TOTALS).schema, ["customer_id"])
     purchases.upsert(base, batch=0)
-    totals.upsert(roll_up(purchases.read(before=1), _TOTALS), batch=0)
+    stored = purchases.read_batch(0)
+    first_rows = {by_customer: stored.dropna(subset="customer_id"), totals: roll_up(stored, _TOTALS)}
+    map_concurrently(spark, lambda table: table.upsert(first_rows[table], batch=0), first_rows)
 
-    _catch_up(totals, purchases)
+    _catch_up(totals, by_customer, purchases)
     for batch, arrived in enumerate(feed.arrival_batches(messages, n_batches), purchases.next_batch()):
         changes = feed.pending_changes(purchases, arrived, batch)
         purchases.upsert(changes.withColumn("former_customer_id", F.col("previous.customer_id")), batch)
-        _catch_up(totals, purchases)
+        _catch_up(totals, by_customer, purchases)
     return totals.read()
 
 
@@ -88,17 +92,18 @@ def _before_any_message(transactions: DataFrame) -> DataFrame:
     return transactions.distinct().withColumns(no_message)
 
 
-def _catch_up(totals: KeyedTable, purchases: KeyedTable) -> None:
-    """Bring the totals up to the last batch of purchases, also after a stop between the two."""
-    for batch in range(totals.next_batch(), purchases.next_batch()):
-        totals.upsert(_touched_totals(purchases, batch), batch)
-
+def _catch_up(totals: KeyedTable, by_customer: KeyedTable, purchases: KeyedTable) -> None:
+    """Bring the other tables up to the last batch of purchases, also after a stop between them.
 
-def _touched_totals(purchases: KeyedTable, batch: int) -> DataFrame:
-    """A maximum cannot be taken back, so each customer that the batch touched is added up anew."""
-    owners = F.explode(F.array("customer_id", "former_customer_id")).alias("customer_id")
-    touched = materialize(purchases.read_batch(batch).select(owners).dropna().distinct())
-    join = join_for(touched)
-    theirs = purchases.read(batch + 1, keep=lambda rows: join(rows, touched, ["customer_id"], "left_semi"))
-    refreshed = touched.join(roll_up(theirs, _TOTALS), "customer_id", "left")
-    return refreshed.withColumn(DELETED, F.isnull("n_transactions"))
+    A maximum cannot be taken back, so each customer that a batch touched is added up anew.
+    """
+    for batch in range(totals.next_batch(), purchases.next_batch()):
+        changed = purchases.read_batch(batch).withColumn(DELETED, F.lit(False))
+        former = F.col("former_customer_id")
+        left = changed.where(~former.eqNullSafe(F.col("customer_id")))
+        moves = changed.union(left.withColumns({"customer_id": former, DELETED: F.lit(True)}))
+        by_customer.upsert(moves.dropna(subset="customer_id"), batch)
+
+        touched = materialize(moves.select("customer_id").dropna().distinct())
+        refreshed = touched.join(roll_up(by_customer.read_keys(touched, batch + 1), _TOTALS), "customer_id", "left")
+        totals.upsert(refreshed.withColumn(DELETED, F.isnull("n_transactions")), batch)

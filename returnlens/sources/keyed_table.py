@@ -1,29 +1,50 @@
 """A Parquet table that takes upserts and deletions, for clusters without a table format that does."""
 
+import json
+import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import takewhile
+from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegralType, StructField, StructType
 
-from returnlens.operators.joins import fits_broadcast
-from returnlens.sources.files import is_committed, list_names
+from returnlens.operators.joins import join_for
+from returnlens.sources.files import list_names, read_text, write_text
 from returnlens.sources.tables import literal_table, store_table
+from returnlens.workspace import materialize
 
 DELETED = "_deleted"
 
 BATCHES_PER_SNAPSHOT = 16
 
+_FILE_LIST = "_files.json"
+
+
+class KeyRange(NamedTuple):
+    """A file, by its path below the table, and the least and greatest first key in it."""
+
+    file: str
+    lo: float
+    hi: float
+
+
+Layer = list[KeyRange]
+
 
 class KeyedTable:
-    """One row per key, changed by numbered batches.
+    """One row per key, changed by numbered batches and stored by ranges of the key.
+
+    A batch writes only the rows it changes, to ``changes/BATCH``. Now and then the changes are merged
+    into the files whose ranges they touch, and ``snapshots/BATCH`` takes the other files over as they
+    are. A lookup likewise opens only the files that can hold its keys, if the first key is an integer.
 
-    A batch writes only the rows it changes, to ``changes/BATCH``; now and then the whole table is
-    written to ``snapshots/BATCH`` so that reads stay short. A folder counts once its write has
-    committed. A batch that stopped midway is therefore invisible and can simply be applied again.
-    There must be one writer at a time, and keys must not be null.
+    A folder counts once its list of files is written. A batch that stopped midway is therefore invisible
+    and can simply be applied again. There must be one writer at a time, and keys must not be null.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]) -> None:
@@ -32,13 +53,15 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self.columns = schema.fieldNames()
+        is_ranged = isinstance(schema[key[0]].dataType, IntegralType)
+        self._place = F.col(key[0]).cast("double") if is_ranged else F.lit(0.0)
 
     def has_batch(self, batch: int) -> bool:
-        return is_committed(self.spark, f"{self.path}/changes/{batch}")
+        return self._layer(f"changes/{batch}") is not None
 
     def next_batch(self) -> int:
         """The number after that of the last batch applied."""
-        return next(self._committed("changes"), -1) + 1
+        return next((batch + 1 for batch, _ in self._committed("changes")), 0)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Replace or add one row per key, unless this batch has been applied already.
@@ -47,60 +70,82 @@ class KeyedTable:
         """
         if self.has_batch(batch):
             return
-        self._write_layer(rows, f"{self.path}/changes/{batch}")
-        if len(self._layers()) > BATCHES_PER_SNAPSHOT:
-            self._write_layer(self.read(), f"{self.path}/snapshots/{batch}")
+        self._write(rows, f"changes/{batch}")
+        base, *changes = self._layers()
+        if len(changes) >= BATCHES_PER_SNAPSHOT:
+            (touched,) = self._narrow([base], self._scan([entry for layer in changes for entry in layer]))
+            self._write(self._merge([touched, *changes]), f"snapshots/{batch}", sorted(set(base) - set(touched)))
 
-    def read(self, before: int | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows, or those that batch ``before`` found.
-
-        ``keep`` filters them, for instance by a semi join. It is applied to the large first layer as that
-        is scanned, before the later layers' keys are taken out of it.
-        """
-        layers = [self._read_layer(folder) for folder in self._layers(before)]
-        if not layers:
-            return literal_table(self.spark, [], self.schema)
-        rows = keep(layers[0])
-        if len(layers) > 1:
-            numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers[1:])]
-            changes = reduce(DataFrame.unionByName, numbered)
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
-            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_layer")
-            rows = rows.join(changes, self.key, "left_anti").unionByName(keep(newest))
-        return self._live(rows)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that batch ``before`` found."""
+        return self._merge(self._layers(before))
 
     def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the distinct ``keys`` only."""
-        wanted = keys.select(*self.key)
-        if fits_broadcast(wanted):
-            wanted = F.broadcast(wanted)
-        return self.read(before, lambda rows: rows.join(wanted, self.key, "left_semi"))
+        """Like ``read``, for distinct stored ``keys`` only. They may consist of the first key column alone."""
+        on = [name for name in self.key if name in keys.columns]
+        layers, wanted = self._narrow(self._layers(before), keys), keys.select(*on)
+        if not any(layers):
+            return self._merge([])
+        join = join_for(wanted)
+        return self._merge(layers, lambda rows: join(rows, wanted, on, "left_semi"))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch replaced or added."""
-        return self._live(self._read_layer(f"{self.path}/changes/{batch}"))
-
-    def _committed(self, kind: str, before: int | None = None) -> Iterator[int]:
-        """The batch numbers of the complete ``changes`` or ``snapshots``, latest first."""
-        folder = f"{self.path}/{kind}"
-        for batch in sorted(map(int, filter(str.isdigit, list_names(self.spark, folder))), reverse=True):
-            if (before is None or batch < before) and is_committed(self.spark, f"{folder}/{batch}"):
-                yield batch
-
-    def _layers(self, before: int | None = None) -> list[str]:
-        """The folders that make up the table, oldest first: a snapshot and the changes since."""
-        snapshot = next(self._committed("snapshots", before), -1)
-        since = takewhile(lambda batch: batch > snapshot, self._committed("changes", before))
-        changes = [f"{self.path}/changes/{batch}" for batch in sorted(since)]
-        return changes if snapshot < 0 else [f"{self.path}/snapshots/{snapshot}", *changes]
-
-    def _write_layer(self, rows: DataFrame, folder: str) -> None:
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-        store_table(rows.select(*self.columns, deleted), folder)
+        return self._merge([self._layer(f"changes/{batch}")])
+
+    def _layer(self, folder: str) -> Layer | None:
+        if _FILE_LIST not in list_names(self.spark, f"{self.path}/{folder}"):
+            return None
+        listed = read_text(self.spark, f"{self.path}/{folder}/{_FILE_LIST}")
+        return [KeyRange(*entry) for entry in json.loads(listed)] if listed.endswith("\n") else None
+
+    def _committed(self, kind: str, before: int | None = None) -> Iterator[tuple[int, Layer]]:
+        """The complete ``changes`` or ``snapshots`` with their batch numbers, latest first."""
+        for batch in sorted(map(int, filter(str.isdigit, list_names(self.spark, f"{self.path}/{kind}"))), reverse=True):
+            if (before is None or batch < before) and (layer := self._layer(f"{kind}/{batch}")) is not None:
+                yield batch, layer
+
+    def _layers(self, before: int | None = None) -> list[Layer]:
+        """What makes up the table, oldest first: a snapshot and the changes since."""
+        taken_at, snapshot = next(self._committed("snapshots", before), (-1, None))
+        since = takewhile(lambda change: change[0] > taken_at, self._committed("changes", before))
+        changes = [layer for _, layer in sorted(since)]
+        return changes if snapshot is None else [snapshot, *changes]
+
+    def _narrow(self, layers: list[Layer], keys: DataFrame) -> list[Layer]:
+        """The layers with just the files whose range holds one of the keys."""
+        edges = {edge for layer in layers for _, lo, hi in layer for edge in (lo, math.nextafter(hi, math.inf))}
+        if not edges:
+            return layers
+        splits = [-math.inf, *sorted(edges), math.inf]
+        bucketizer = Bucketizer(splits=splits, inputCol="place", outputCol="bucket")
+        buckets = bucketizer.transform(keys.select(self._place.alias("place"))).select("bucket").distinct()
+        hit = [*sorted(splits[int(bucket)] for (bucket,) in buckets.collect()), math.inf]
+        return [[entry for entry in layer if hit[bisect_left(hit, entry.lo)] <= entry.hi] for layer in layers]
+
+    def _merge(self, layers: list[Layer], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The live rows of the layers. ``keep`` filters by key, before anything is shuffled."""
+        filled = [self._scan(layer) for layer in layers if layer]
+        if not filled:
+            return literal_table(self.spark, [], self.schema)
+        rows = keep(filled[0])
+        if len(filled) > 1:
+            numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(filled[1:])]
+            changes = keep(reduce(DataFrame.unionByName, numbered))
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
+            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_layer")
+            rows = rows.join(changes, self.key, "left_anti").unionByName(newest)
+        return rows.where(~F.col(DELETED)).select(*self.columns)
 
-    def _read_layer(self, folder: str) -> DataFrame:
+    def _scan(self, layer: Layer) -> DataFrame:
         flagged = StructType([*self.schema.fields, StructField(DELETED, BooleanType())])
-        return self.spark.read.schema(flagged).parquet(folder)
+        return self.spark.read.schema(flagged).parquet(*[f"{self.path}/{entry.file}" for entry in layer])
 
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(DELETED)).select(*self.columns)
+    def _write(self, rows: DataFrame, folder: str, taken_over: Sequence[KeyRange] = ()) -> None:
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
+        # Choosing the ranges reads the rows once more, which must not compute them again.
+        ranged = materialize(rows.select(*self.columns, deleted)).repartitionByRange(*self.key)
+        written = store_table(ranged.sortWithinPartitions(*self.key), f"{self.path}/{folder}")
+        files = written.groupBy("_metadata.file_name").agg(F.min(self._place), F.max(self._place)).collect()
+        layer = [*taken_over, *[KeyRange(f"{folder}/{name}", lo, hi) for name, lo, hi in files]]
+        write_text(self.spark, f"{self.path}/{folder}/{_FILE_LIST}", json.dumps(layer) + "\n")

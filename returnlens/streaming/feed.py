@@ -1,13 +1,10 @@
 """Live views of the order system's feed, whose messages come late, twice and out of order."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from returnlens.concurrency import map_concurrently
 from returnlens.functions.common import any_null, any_of, total, verdict
 from returnlens.functions.risk import target_rate
 from returnlens.operators import feed, quality
@@ -15,9 +12,11 @@ from returnlens.schema import TRANSACTION_COLUMNS
 from returnlens.sources import settings
 from returnlens.sources.keyed_table import DELETED, KeyedTable
 from returnlens.sources.tables import stream_table
-from returnlens.streaming.sinks import keep_table, run_batches
+from returnlens.streaming.sinks import run_batches
 from returnlens.workspace import materialize, output_folder
 
+_DAILY_COUNTS = ("n_messages", "n_redelivered", "n_incomplete", "n_out_of_range")
+_DAILY_SCHEMA = ", ".join(["sent_date date", *[f"{name} bigint" for name in _DAILY_COUNTS], "status string"])
 _CATEGORY_COUNTS = ("n_transactions", "n_pending", "n_returned")
 _CATEGORY_SCHEMA = (
     "product_category string, n_transactions bigint, n_pending bigint, n_returned bigint, return_rate double"
@@ -26,15 +25,20 @@ _CATEGORY_SCHEMA = (
 
 def stream_latest_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every purchase's current state: its latest message, and how many different ones it had."""
-    messages = _first_deliveries(stream_table(spark, data_dir, "transaction_feed"))
-    latest = (
-        messages.groupBy("transaction_id")
-        .agg(feed.latest_message(messages).alias("latest"), F.count("*").alias("n_messages"))
-        .select("transaction_id", "latest.*", "n_messages")
-        .select(*TRANSACTION_COLUMNS, "message_id", "sent_at", "n_messages")
-    )
     folder = output_folder(spark, output_dir, "latest-transactions")
-    return keep_table(latest, folder, "transactions", ["transaction_id"])
+    deliveries = stream_table(spark, data_dir, "transaction_feed").select(*TRANSACTION_COLUMNS, "message_id", "sent_at")
+    one_message = F.lit(1).cast("bigint")
+    schema = deliveries.withColumn("n_messages", one_message).schema
+    purchases, seen = KeyedTable(spark, f"{folder}/transactions", schema, ["transaction_id"]), _seen(spark, folder)
+
+    def apply_batch(arrived: DataFrame, batch: int) -> None:
+        new = _count_deliveries(arrived, seen, batch).where("is_new").withColumn("n_messages", one_message)
+        stored = purchases.read_keys(new.select("transaction_id").distinct(), before=batch)
+        latest = feed.latest_messages(stored.union(new.select(*stored.columns)), n_messages=F.sum("n_messages"))
+        _upsert_all({purchases: latest, seen: new}, batch)
+
+    run_batches(deliveries, folder, apply_batch)
+    return purchases.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,16 +54,26 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str |
         any_null(deliveries.drop("returned").columns).alias("is_incomplete"),
         any_of(outside.values()).alias("is_out_of_range"),
     )
-    # Every delivery adds a row with just its day, and the first of each message one with its checks.
-    rows = _first_deliveries(checked).unionByName(checked.select("sent_date"), allowMissingColumns=True)
-    days = rows.groupBy("sent_date").agg(
-        F.count("message_id").alias("n_messages"),
-        (F.count_if(F.isnull("message_id")) - F.count("message_id")).alias("n_redelivered"),
-        F.count_if("is_incomplete").alias("n_incomplete"),
-        F.count_if("is_out_of_range").alias("n_out_of_range"),
-    )
-    daily = days.withColumn("status", verdict(F.expr("n_redelivered + n_incomplete + n_out_of_range = 0")))
-    return keep_table(daily, output_folder(spark, output_dir, "quality-monitor"), "daily_quality", ["sent_date"])
+    folder = output_folder(spark, output_dir, "quality-monitor")
+    days = KeyedTable(spark, f"{folder}/daily_quality", StructType.fromDDL(_DAILY_SCHEMA), ["sent_date"])
+    seen, is_new = _seen(spark, folder), F.col("is_new")
+    redelivered = F.col("deliveries") - is_new.cast("int")
+    amounts = (is_new, redelivered, is_new & F.col("is_incomplete"), is_new & F.col("is_out_of_range"))
+
+    def apply_batch(arrived: DataFrame, batch: int) -> None:
+        messages = _count_deliveries(arrived, seen, batch)
+        daily = (
+            days.read(before=batch)
+            .drop("status")
+            .union(messages.select("sent_date", *[amount.cast("bigint") for amount in amounts]))
+            .groupBy("sent_date")
+            .agg(*[F.sum(name).alias(name) for name in _DAILY_COUNTS])
+            .withColumn("status", verdict(F.expr("n_redelivered + n_incomplete + n_out_of_range = 0")))
+        )
+        _upsert_all({days: daily, seen: messages.where(is_new)}, batch)
+
+    run_batches(checked, folder, apply_batch)
+    return days.read()
 
 
 def stream_return_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,8 +99,7 @@ def stream_return_rates(spark: SparkSession, data_dir: str, output_dir: str | No
             .agg(*[total(name).alias(name) for name in _CATEGORY_COUNTS])
             .withColumn("return_rate", F.try_divide("n_returned", F.col("n_transactions") - F.col("n_pending")))
         )
-        purchases.upsert(changes, batch)
-        categories.upsert(counts.withColumn(DELETED, F.col("n_transactions") == 0), batch)
+        _upsert_all({purchases: changes, categories: counts.withColumn(DELETED, F.col("n_transactions") == 0)}, batch)
 
     run_batches(messages, folder, apply_batch)
     targets = settings.category_targets(spark, data_dir)
@@ -100,13 +113,21 @@ def _counted(purchases: DataFrame, sign: int) -> DataFrame:
     return purchases.where(F.isnotnull("product_category")).select("product_category", *signed)
 
 
-def _first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each message once, however long after it a copy arrives."""
+def _seen(spark: SparkSession, folder: str) -> KeyedTable:
+    """The ids of all messages so far. They rise with arrival, so a batch looks into few of its files."""
+    return KeyedTable(spark, f"{folder}/seen_messages", StructType.fromDDL("message_id bigint"), ["message_id"])
+
+
+def _count_deliveries(arrived: DataFrame, seen: KeyedTable, batch: int) -> DataFrame:
+    """Each message of a batch once, with its number of ``deliveries`` and whether it ``is_new``.
+
+    Copies are combined before the shuffle, which a stream's ``dropDuplicates`` would not do.
+    """
+    messages = materialize(arrived.groupBy(*arrived.columns).agg(F.count("*").alias("deliveries")))
+    earlier = seen.read_keys(messages, before=batch).withColumn("is_new", F.lit(False))
+    return messages.join(earlier, "message_id", "left").fillna({"is_new": True})
 
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield chunk.take(np.unique(chunk["message_id"].to_numpy(), return_index=True)[1])
 
-    # On a stream, dropDuplicates combines nothing before its shuffle. Without thinning, a storm of
-    # redeliveries of one message would all land on one task.
-    return deliveries.mapInArrow(thin_out, deliveries.schema).dropDuplicates(["message_id"])
+def _upsert_all(changes: dict[KeyedTable, DataFrame], batch: int) -> None:
+    """All changes derive from the tables as the batch found them, so a stop between two upserts does no harm."""
+    map_concurrently(next(iter(changes)).spark, lambda table: table.upsert(changes[table], batch), changes)

@@ -43,7 +43,9 @@ def test_a_keyed_table_shows_the_last_committed_state(spark, tmp_path, monkeypat
     assert table.read().isEmpty() and table.next_batch() == 0
     for batch, changes in enumerate([{1: "a", 2: "b"}, {1: None, 3: "c"}, {3: "d"}, {1: "e", 2: None}, {3: "torn"}]):
         apply(batch, changes)
-    (tmp_path / "changes/4/_SUCCESS").unlink()
+    # A list of files that is cut off on purpose.
+    (tmp_path / "changes/4/._files.json.crc").unlink()
+    (tmp_path / "changes/4/_files.json").write_text("[")
     apply(3, {1: "replayed"})
     assert (tmp_path / "snapshots/3").exists() and table.next_batch() == 4
     assert sorted(table.read().collect()) == [(1, "e"), (3, "d")]
@@ -52,6 +54,21 @@ def test_a_keyed_table_shows_the_last_committed_state(spark, tmp_path, monkeypat
     assert sorted(table.read().collect()) == [(1, "e"), (3, "d"), (4, "f")]
 
 
+def test_lookups_and_snapshots_touch_only_the_key_ranges_of_a_batch(spark, tmp_path, monkeypatch, spread_out):
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 1)
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id bigint, version int"), ["id"])
+    table.upsert(spark.range(8000).selectExpr("id", "0 AS version"), 0)
+    first_files = set(table.read().inputFiles())
+    batch = literal_table(spark, [(0, 1), (17, 1), (7999, 1), (2**63 - 1, 1)], table.schema)
+    found = table.read_keys(batch)
+    assert len(first_files) == 8 and len(found.inputFiles()) == 2
+    assert sorted(found.collect()) == [(0, 0), (17, 0), (7999, 0)]
+
+    table.upsert(batch, 1)
+    assert len(first_files & set(table.read().inputFiles())) == 6
+    assert dict(table.read().collect()) == dict.fromkeys(range(8000), 0) | dict(batch.collect())
+
+
 def test_merging_again_changes_only_what_is_newer(spark, tmp_path, monkeypatch):
     shop = [transaction(1), transaction(2), transaction(3)]
     messages = [message(1, 5, 1, returned=1), message(2, 5, 9)]
@@ -121,7 +138,7 @@ def test_arriving_csv_files_are_loaded_once_however_old(spark, tmp_path):
     for record in (tmp_path / "out/progress/commits").iterdir():
         record.unlink()
     assert load() == [("a.csv", 4, 2, 1, 1, 1), ("b.csv", 2, 1, 0, 1, 0)]
-    loaded = spark.read.parquet(str(tmp_path / "out/transactions"))
+    loaded = spark.read.parquet(str(tmp_path / "out/shop_transactions.parquet"))
     assert sorted(loaded.select("transaction_id", "batch").collect()) == [(1, 0), (2, 1)]
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
     assert quarantine.select("file_name", "line_no").collect() == [("a.csv", 4)]
