@@ -21,17 +21,40 @@ _PATTERNS = {
 
 # A comma and the field after it, quoted or bare. Possessive quantifiers never backtrack, so a line
 # of any length takes linear time and constant stack.
-_COMMA_AND_FIELD = r',(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_COMMA_AND_FIELD = rf',("{_QUOTED_TEXT}"|[^",]*+)'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields without their quotes, or null if its quoting is broken."""
+    """The record's fields without their quotes, or null if its quoting is broken."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
     delimited = F.concat(F.lit(","), line)
-    # A line holds no line break, so one can stand in for the commas that separate fields.
-    separated = F.regexp_replace(delimited, _COMMA_AND_FIELD, "\n$1$2")
-    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
+    fields = F.transform(F.regexp_extract_all(delimited, F.lit(_COMMA_AND_FIELD), 1), unquote)
     is_sound = delimited.rlike(rf"\A(?:{_COMMA_AND_FIELD})++\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_sound, F.split(unquoted, r"\n"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_sound, fields)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line is sound but for its last field, whose opening quote is not closed."""
+    return F.concat(F.lit(","), line).rlike(rf'\A(?:{_COMMA_AND_FIELD}(?=,))*+,"{_QUOTED_TEXT}\z')
+
+
+def plain_decimal(column: str) -> Column:
+    """A double with all its digits and no exponent, which Spark writes from 10 million up and below 0.001."""
+    text = f"string(`{column}`)"
+    digits = f"translate(substring_index({text}, 'E', 1), '-.', '')"
+    whole = f"(int(substring_index({text}, 'E', -1)) + 1)"
+    padded = f"rpad({digits}, greatest(length({digits}), {whole} + 1), '0')"
+    return F.expr(f"""
+        CASE WHEN NOT contains({text}, 'E') THEN {text} ELSE if(`{column}` < 0, '-', '') || CASE
+            WHEN {whole} > 0 THEN left({padded}, {whole}) || '.' || substr({padded}, {whole} + 1)
+            ELSE '0.' || repeat('0', -{whole}) || {digits}
+        END END
+    """)
 
 
 def parse_field(field: Column, data_type: DataType) -> Column:

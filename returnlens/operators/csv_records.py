@@ -3,10 +3,16 @@
 Lines have the columns ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from returnlens.functions.csv_fields import INTEGER_PATTERN, NUMBER_PATTERN, parse_field, split_fields
+from returnlens.functions.csv_fields import (
+    INTEGER_PATTERN,
+    NUMBER_PATTERN,
+    ends_inside_quotes,
+    parse_field,
+    split_fields,
+)
 from returnlens.operators.joins import lookup_join
 from returnlens.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from returnlens.workspace import materialize
@@ -14,12 +20,52 @@ from returnlens.workspace import materialize
 # How the header starts in a file whose first column is an unnamed row index.
 INDEXED_HEADER_START = ",transaction_id,"
 
+# A quote that stays open for more lines than this is taken for broken, and its line is quarantined.
+MAX_RECORD_LINES = 1000
+
 
 def _once(costly: Column) -> Column:
     """The same value, out of a generator. The optimizer would otherwise copy it into every filter on it."""
     return F.explode(F.array(costly))
 
 
+def as_records(lines: DataFrame, multiline: bool = True) -> DataFrame:
+    """From the lines of real files to one row per record, without the carriage return at its end.
+
+    With ``multiline``, a quoted text may hold line breaks. Lines are joined, under the number of the first,
+    only if they make a sound record of the right width, so a stray quote never swallows good lines.
+    """
+    if multiline and not (joined := materialize(_spanning_records(lines))).isEmpty():
+        key = ["file_name", "line_no"]
+        used = joined.select("file_name", F.explode(F.sequence("line_no", "last_line_no")).alias("line_no"))
+        lines = lookup_join(lines, used, key, "left_anti").unionByName(joined.drop("last_line_no"))
+    text = F.col("line_text")
+    return lines.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+
+
+def _spanning_records(lines: DataFrame) -> DataFrame:
+    """Only the first and the last line of such a record have an odd number of quotes, so few lines are shuffled."""
+    text, line_no = F.col("line_text"), F.col("line_no")
+    unbalanced = lines.where((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1)
+    # A line is also listed in the stretch before its own, so that each stretch of a file can be paired up alone.
+    home = F.floor(line_no / MAX_RECORD_LINES)
+    in_order = Window.partitionBy("file_name", "stretch").orderBy(line_no)
+    spans = materialize(
+        unbalanced.withColumn("stretch", F.explode(F.array(home, home - 1)))
+        .withColumn("last_line_no", F.lead(line_no).over(in_order))
+        .where((F.col("stretch") == home) & (F.col("last_line_no") - line_no < MAX_RECORD_LINES))
+        .where(ends_inside_quotes(text))
+        .select("file_name", "last_line_no", F.explode(F.sequence(line_no, "last_line_no")).alias("line_no"))
+    )
+    whole_text = F.array_join(F.sort_array(F.collect_list(F.struct(line_no, text))).line_text, "\n")
+    records = (
+        lookup_join(lines, spans, ["file_name", "line_no"])
+        .groupBy("file_name", "last_line_no")
+        .agg(F.min("line_id").alias("line_id"), F.min(line_no).alias("line_no"), whole_text.alias("line_text"))
+    )
+    return records.where((F.size(split_fields(text)) - len(TRANSACTION_COLUMNS)).isin(0, 1))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields``, null if its quoting is broken, and whether it ``is_skipped``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from returnlens.concurrency import map_concurrently
+from returnlens.functions.csv_fields import plain_decimal
 from returnlens.sources.tables import nan_to_null
 
 # RFC 4180 quoting, and text exactly as it is. Spark's defaults escape by backslash and trim.
@@ -27,6 +28,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` in their order, in place of earlier output. Empty text is written like null."""
     if rows.isLocal():
         rows = rows.coalesce(1)
+    rows = rows.withColumns({name: plain_decimal(name) for name, data_type in rows.dtypes if data_type == "double"})
     writer = rows.write.mode("overwrite").options(**_DIALECT)
     writer.options(emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 

@@ -6,6 +6,15 @@ from returnlens.sources.tables import read_table
 
 MAX_SETTINGS_ROWS = 10_000
 
+# The shop's usual allowed ranges and planned return rates, for data that comes without settings tables.
+STANDARD_RANGES = {
+    "click_depth": (1, 10),
+    "time_on_page_seconds": (5, 300),
+    "product_page_visits": (1, 20),
+    "order_value_gbp": (10, 1000),
+}
+STANDARD_TARGETS = {"Fashion": 0.30, "Electronics": 0.15, "Home_Garden": 0.20}
+
 
 def read_settings(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
     """All rows of a settings table. One that is too long to be settings is refused, not cut."""

@@ -14,6 +14,9 @@ from returnlens.schema import TABLE_SCHEMAS
 # A backlog is worked off in batches of about this size, so that a crash repeats little work.
 BYTES_PER_BATCH = 64 * 2**30
 
+# Where loaders put transactions, so that their output folder is an input folder for the other jobs.
+TRANSACTIONS_FOLDER = "shop_transactions.parquet"
+
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Make null the only kind of missing number; Spark's aggregates skip null but not NaN."""
@@ -23,7 +26,8 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name``, which may be one Parquet file or a folder of them."""
-    return nan_to_null(spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
+    schema = TABLE_SCHEMAS[name]
+    return nan_to_null(spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(*schema.fieldNames()))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,35 +4,43 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from returnlens.operators.joins import lookup_join
+from returnlens.sources.files import path_depth
 from returnlens.sources.tables import arriving_files
 from returnlens.workspace import materialize
 
+# A carriage return stays with its line, since it may be part of a quoted text.
+_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
 
 def read_text_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the folder's files, each with its file and the block of it that a task has read."""
-    return _with_origin(spark.read.text(folder))
+    """The lines of all files under a folder, each with its file's path below it and the block that a task has read."""
+    return _with_origin(spark.read.text(folder, **_OPTIONS), folder)
 
 
 def stream_text_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``read_text_blocks``, for the files that arrive in the folder. A batch holds whole files."""
-    return _with_origin(arriving_files(spark).text(folder))
+    return _with_origin(arriving_files(spark).text(folder, **_OPTIONS), folder)
 
 
 def number_lines(blocks: DataFrame) -> DataFrame:
-    """Give lines fresh from a reader their ``line_no``, and a ``line_id`` that is unique among them.
+    """Give lines fresh from a reader their ``line_no``, and a ``line_id`` that follows from it and the file's name.
 
     A large file is read by many tasks. Each counts its own block, and the blocks' sizes are added up.
     """
     block_key = ["file_name", "block_start"]
-    lines = materialize(blocks.withColumn("line_id", F.monotonically_increasing_id()))
-    sizes = lines.groupBy(*block_key).agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_id"))
+    lines = materialize(blocks.withColumn("serial", F.monotonically_increasing_id()))
+    sizes = lines.groupBy(*block_key).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block_start"))
-    shifts = materialize(sizes.select(*block_key, (last_line_no - F.col("last_id")).alias("shift")))
-    line_no = (F.col("line_id") + F.col("shift")).cast("int")
-    return lookup_join(lines, shifts, block_key).select("line_id", "file_name", line_no.alias("line_no"), "line_text")
+    shifts = materialize(sizes.select(*block_key, (last_line_no - F.col("last_serial")).alias("shift")))
+    line_no = (F.col("serial") + F.col("shift")).cast("int")
+    line_id = F.shiftright(F.xxhash64("file_name"), 1) + line_no
+    return lookup_join(lines, shifts, block_key).select(
+        line_id.alias("line_id"), "file_name", line_no.alias("line_no"), "line_text"
+    )
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select("_metadata.file_name", "_metadata.file_block_start", "value").toDF(
-        "file_name", "block_start", "line_text"
-    )
+def _with_origin(text: DataFrame, folder: str) -> DataFrame:
+    scheme_and_folder = rf"^[^/]*(//[^/]*)?/([^/]+/){{0,{path_depth(text.sparkSession, folder)}}}"
+    encoded = F.regexp_replace("_metadata.file_path", scheme_and_folder, "")
+    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return text.select(name, "_metadata.file_block_start", "value").toDF("file_name", "block_start", "line_text")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from returnlens.concurrency import map_concurrently
 from returnlens.operators import csv_records
 from returnlens.sources.files import list_names
-from returnlens.sources.tables import literal_table, stream_table
+from returnlens.sources.tables import TRANSACTIONS_FOLDER, literal_table, stream_table
 from returnlens.sources.text_lines import number_lines, stream_text_blocks
 from returnlens.streaming.sinks import run_batches
 from returnlens.workspace import output_folder
@@ -18,7 +18,7 @@ _LEDGER_SCHEMA = ", ".join(["file_name string", *[f"{name} bigint" for name in _
 
 # The tables that a load appends to, and what each takes from the parsed lines.
 _TABLES = {
-    "transactions": csv_records.accepted_records,
+    TRANSACTIONS_FOLDER: csv_records.accepted_records,
     "quarantine": csv_records.rejected_lines,
     "ledger": csv_records.load_ledger,
 }
@@ -36,8 +36,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stream_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw CSV exports that arrive in a folder, each once, and return the ledger per file."""
-    blocks = stream_text_blocks(spark, csv_dir)
-    return _load_stream(blocks, output_folder(spark, output_dir, "live-ingest"), number_lines)
+    blocks, folder = stream_text_blocks(spark, csv_dir), output_folder(spark, output_dir, "live-ingest")
+    return _load_stream(blocks, folder, lambda arrived: csv_records.as_records(number_lines(arrived)))
 
 
 def _load_stream(stream: DataFrame, folder: str, as_lines: Callable[[DataFrame], DataFrame]) -> DataFrame:

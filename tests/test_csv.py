@@ -2,16 +2,21 @@ import csv
 from datetime import date
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from returnlens.operators.csv_records import parse_lines
-from returnlens.plans import ingestion
+from returnlens.functions.csv_fields import plain_decimal
+from returnlens.operators import csv_records
+from returnlens.operators.csv_records import as_records, parse_lines
+from returnlens.plans import ingestion, ingestion_sql, reporting
 from returnlens.schema import TABLE_SCHEMAS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from returnlens.sources.csv_files import read_csv
-from returnlens.sources.tables import literal_table
+from returnlens.sources.tables import literal_table, read_transactions
 from returnlens.sources.text_lines import number_lines, read_text_blocks
-from tests.tables import HEADER, csv_line, export_lines
+from returnlens.streaming import exports
+from tests.comparison import assert_same_rows, run_sql
+from tests.tables import HEADER, csv_line, export_lines, read_report
 
 # Made-up lines, most of them corrupted on purpose, with their status, reason and bad column.
 FATES = [
@@ -59,7 +64,7 @@ def test_lines_of_a_file_read_by_many_tasks_keep_their_numbers(spark, tmp_path,
     (tmp_path / "short.csv").write_text("only\n")
     blocks = read_text_blocks(spark, str(tmp_path))
     assert blocks.rdd.getNumPartitions() > 5
-    numbered = number_lines(blocks).drop("line_id").collect()
+    numbered = as_records(number_lines(blocks)).drop("line_id").collect()
     assert sorted(numbered) == [*[("long.csv", *line) for line in enumerate(lines, 1)], ("short.csv", 1, "only")]
 
 
@@ -74,6 +79,50 @@ def test_loading_a_folder_again_doubles_nothing(spark, tmp_path):
     assert quarantine.select("file_name", "line_no", "reason").collect() == [("indexed.csv", 3, "field_count")]
 
 
+def test_doubles_are_written_exactly_and_without_an_exponent(spark):
+    values = [0.0, -24.5, 1e7, 12345678.9, -1.2345e25, 5e-4, -1.25e-9, 5e-324, 1.7976931348623157e308]
+    rows = literal_table(spark, [[value] for value in values], "value double")
+    texts = [text for (text,) in rows.select(plain_decimal("value")).collect()]
+    assert list(map(float, texts)) == values and set("".join(texts)) <= set("-.0123456789")
+
+
+def test_both_loaders_give_back_every_awkward_row_of_an_export(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 5)
+    ingestion.publish_csv(read_transactions(spark, awkward_data), str(tmp_path / "in"))
+    expected = run_sql(ingestion_sql.EXPORT_TRANSACTION_CSV, awkward_data).fetchall()
+    assert len(expected) == 487
+    for loader in (ingestion.load_csv_folder, exports.stream_csv_folder):
+        loader(spark, str(tmp_path / "in"), str(tmp_path / loader.__name__))
+        assert_same_rows(read_transactions(spark, str(tmp_path / loader.__name__)).collect(), expected)
+
+
+def test_files_of_one_name_stay_apart_and_line_ids_are_unique_across_batches(spark, tmp_path):
+    contents = {"day=1/a b+.csv": f"{HEADER}\n{csv_line()}\n", "day=2/a b+.csv": f",{HEADER}\n0,{csv_line()}\n"}
+    for name, content in contents.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True)
+        (tmp_path / "in" / name).write_text(content)
+        ledger = exports.stream_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert dict(ledger.select("file_name", "n_accepted").collect()) == dict.fromkeys(contents, 1)
+    streamed = set(pd.read_parquet(tmp_path / "out/shop_transactions.parquet").line_id)
+    assert {row.line_id for row in ingestion.load_csv_folder(spark, str(tmp_path / "in")).collect()} == streamed
+    assert len(streamed) == 2
+
+
+def test_real_files_with_broken_lines_go_through_to_the_reports(spark, medium_data, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = pd.read_parquet(f"{medium_data}/csv_export_lines.parquet").sort_values("line_no")
+    for name, texts in lines.groupby("file_name").line_text:
+        (tmp_path / "in" / name).write_text("\n".join(texts))
+    headline = reporting.report_on_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).first()
+
+    expected = [row[1:] for row in run_sql(ingestion_sql.INGEST_TRANSACTION_CSV, medium_data).fetchall()]
+    assert_same_rows(read_transactions(spark, str(tmp_path / "out")).collect(), expected)
+    rejected = [row[1:] for row in run_sql(ingestion_sql.CSV_REJECTED_LINES, medium_data).fetchall()]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/quarantine")).drop("line_id").collect(), rejected)
+    assert (headline.n_rows, headline.null_cells) == (len(expected), sum(row.count(None) for row in expected))
+    assert [len(read_report(tmp_path / "out" / name)) for name in ("validate/summary", "explore/insights")] == [6, 5]
+
+
 def test_export_is_ordered_across_files_and_replaces_the_last(spark, small_data, awkward_data, tmp_path, spread_out):
     ingestion.export_transaction_csv(spark, small_data, str(tmp_path / "new"))
     n_rows = ingestion.export_transaction_csv(spark, awkward_data, str(tmp_path / "new")).count()
