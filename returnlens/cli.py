@@ -5,12 +5,14 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
 from returnlens import plans, streaming
 from returnlens.models.search import FULL_GRIDS, QUICK_GRIDS
+from returnlens.operators.valuation import Assumptions
 from returnlens.session import build_session
 
 Job = Callable[..., DataFrame]
@@ -20,11 +22,17 @@ _GRIDS = {"quick": QUICK_GRIDS, "full": FULL_GRIDS}
 # The job parameters that can be set from the command line. A job offers those that it has.
 _OPTIONS = {
     "output_dir": {"help": "where the job writes its files (default: a new folder under spark.checkpoint.dir)"},
-    "model_dir": {"help": "a saved model to score with (default: train one first)"},
-    "grids": {"choices": _GRIDS, "help": "how many model settings to try"},
+    "model_dir": {"help": "a saved model to use (default: train one first)"},
+    "grids": {"choices": _GRIDS, "help": "how many model settings to try (default: full)"},
+    "max_fit_rows": {"type": int, "help": "the size of the sample that tree models learn from, if there are more rows"},
+    "settings_dir": {"help": "a folder with feature_ranges and category_targets (default: the standard ones)"},
+    "year": {"type": int, "help": "the year to test predictions on"},
     "seed": {"type": int, "help": "the seed of all random choices"},
 }
 
+# A job that takes valuation assumptions offers each of them.
+_ASSUMPTIONS = {field.name: {"type": float, "help": f"default: {field.default}"} for field in fields(Assumptions)}
+
 
 def find_jobs() -> dict[str, Job]:
     """The public functions of the job packages that take a session and return a DataFrame."""
@@ -48,9 +56,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("input_dir", help="the folder with the job's input")
         command.add_argument("--result-dir", help="a new folder in which to store the returned table as Parquet")
-        for option, definition in _OPTIONS.items():
-            if option in inspect.signature(job).parameters:
-                command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **definition)
+        parameters = inspect.signature(job).parameters
+        offered = {option: definition for option, definition in _OPTIONS.items() if option in parameters}
+        for option, definition in (offered | (_ASSUMPTIONS if "assumptions" in parameters else {})).items():
+            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **definition)
     return parser
 
 
@@ -59,6 +68,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, input_dir, result_dir = options.pop("job"), options.pop("input_dir"), options.pop("result_dir")
     if "grids" in options:
         options["grids"] = _GRIDS[options["grids"]]
+    if assumed := {name: options.pop(name) for name in _ASSUMPTIONS if name in options}:
+        options["assumptions"] = Assumptions(**assumed)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("returnlens").setLevel(logging.INFO)

@@ -100,3 +100,18 @@ SELECT model, {_BAND} AS risk_segment, count(*) AS customers, avg(p) AS mean_pre
     coalesce(sum(p * spend), 0) AS total_return_cost, coalesce(sum((0.30 - p) * spend / 1.10), 0) AS total_clv
 FROM risks JOIN spending USING (customer_id) GROUP BY 1, 2
 """
+
+_PURCHASES_BEFORE_2025 = f"(SELECT DISTINCT * FROM {MARKETPLACE} WHERE year(transaction_date) < 2025)"
+
+CUSTOMER_VALUE_BACKTEST = f"""
+WITH later AS (
+    SELECT customer_id, sum(order_value_gbp * (0.30 - returned) / 1.10) AS realized,
+        sum(returned) AS returns, count(returned) AS decided
+    FROM (SELECT DISTINCT * FROM {MARKETPLACE} WHERE year(transaction_date) = 2025) GROUP BY customer_id
+)
+SELECT risk_segment, count(*) AS customers, avg(p) AS mean_pred_return_prob,
+    sum(returns) / nullif(sum(decided), 0) AS realized_return_rate, count(clv) AS valued_customers,
+    coalesce(sum(clv), 0) AS predicted_clv, coalesce(sum(realized) FILTER (clv IS NOT NULL), 0) AS realized_clv,
+    avg(abs(clv - coalesce(realized, 0))) AS mean_abs_error
+FROM {valued_customers(_PURCHASES_BEFORE_2025)} LEFT JOIN later USING (customer_id) GROUP BY risk_segment
+"""

@@ -42,9 +42,7 @@ def stream_customer_value(
 ) -> DataFrame:
     """Keep each marketplace customer's lifetime value and risk band current as purchases come in."""
     purchases = stream_table(spark, data_dir, "marketplace_transactions")
-    rollup = valuation.roll_up(
-        purchases, ["n_transactions", "mean_pred_return_prob", "order_frequency_12m", "avg_order_value_gbp"]
-    )
+    rollup = valuation.roll_up(purchases, ["n_transactions", *valuation.VALUE_INPUTS])
     customers = valuation.with_value(rollup, assumptions).select(
         "customer_id",
         "n_transactions",

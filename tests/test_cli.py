@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from returnlens import cli
+from tests.tables import HEADER, SETTINGS, add_file, csv_line, read_report, transaction
 
 
 def test_a_job_runs_with_its_options_and_stores_its_result(spark, small_data, tmp_path, capsys):
@@ -12,6 +13,24 @@ def test_a_job_runs_with_its_options_and_stores_its_result(spark, small_data, tm
     assert (tmp_path / "out/split_sizes").exists()
 
 
+def test_loaded_csv_files_can_be_validated_as_they_are(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/export.csv").write_text(f"{HEADER}\n{csv_line()}\n{csv_line(click_depth='11')}\n")
+    for name in ("feature_ranges", "category_targets"):
+        add_file(tmp_path / "shop", name, SETTINGS[name])
+    cli.main(["load_csv_folder", str(tmp_path / "in"), "--output-dir", str(tmp_path / "shop")])
+    cli.main(["dataset_validation_job", str(tmp_path / "shop"), "--output-dir", str(tmp_path / "out")])
+    measures = read_report(tmp_path / "out/summary").set_index("criterion").measure
+    assert measures["Data Quality"] == measures["Feature Ranges"] == 1
+
+
+def test_customers_can_be_valued_under_other_assumptions(spark, tmp_path):
+    add_file(tmp_path / "in", "marketplace_transactions", [transaction(1, return_prob=0.1)])
+    options = ["--margin-rate", "0.5", "--discount-rate", "0.25", "--output-dir", str(tmp_path / "out")]
+    cli.main(["customer_lifetime_value", str(tmp_path / "in"), *options])
+    assert read_report(tmp_path / "out/customers").clv_predicted_gbp.tolist() == pytest.approx([80.0])
+
+
 def test_a_job_offers_only_the_options_it_has(capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["class_balance", "tables", "--seed", "1"])

@@ -1,5 +1,6 @@
 """The jobs that train a model: what they return, what they write, and how well they predict."""
 
+import inspect
 from pathlib import Path
 
 import numpy as np
@@ -8,11 +9,11 @@ import pytest
 
 from returnlens.models.learners import Boosting, Logistic, RandomForest
 from returnlens.models.return_model import ReturnModel
-from returnlens.models.search import Grid
-from returnlens.plans import scoring, study, training, valuation
+from returnlens.models.search import FULL_GRIDS, Grid
+from returnlens.plans import decisions, scoring, study, training, valuation
 from returnlens.plans.valuation_sql import valued_customers
 from returnlens.schema import FEATURES
-from returnlens.sources.tables import read_table
+from returnlens.sources.tables import read_table, read_transactions
 from returnlens.streaming import scores as live
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
@@ -96,6 +97,38 @@ def test_the_tuned_threshold_beats_predicting_a_return_for_all(spark, medium_dat
     assert best.f1 == sweep.f1.max() > 2 * best.test_returns / (best.test_returns + best.test_rows)
     assert read_report(tmp_path / "best_threshold").threshold_pct.tolist() == [best.threshold_pct]
 
+    held_out = training.held_out_transactions(read_transactions(spark, medium_data), seed=42)
+    flags = ReturnModel.load(spark, str(tmp_path / "model")).flag(held_out).toPandas()
+    assert pd.crosstab(flags.flagged, flags.returned).to_numpy().tolist() == [[best.tn, best.fn], [best.fp, best.tp]]
+
+
+def test_open_purchases_are_flagged_by_their_latest_message(spark, tmp_path):
+    shop = [transaction(number, click_depth=number % 10, returned=int(number % 10 < 3)) for number in range(200)]
+    messages = [
+        *[message(1, 1, 501, returned=None, click_depth=1)] * 2,
+        message(2, 2, 502, returned=None, click_depth=9),
+        message(3, 1, 502, returned=1, click_depth=1),
+        message(4, 1, 503, returned=None),
+        message(5, 1, 503, returned=0),
+        message(6, 1, 504, returned=None, device_type="Watch"),
+    ]
+    data_dir = write_tables(tmp_path / "in", shop_transactions=shop, transaction_feed=messages)
+    flags = decisions.return_flagging_job(spark, data_dir, str(tmp_path / "out")).collect()
+    assert {it.transaction_id: it.flagged for it in flags if it.source == "open"} == {501: True, 502: False, 504: None}
+    assert [it.flagged == it.returned for it in flags if it.source == "test"] == [True] * 40
+    assert {it.threshold_pct for it in flags} == {10} == set(read_report(tmp_path / "out/best_threshold").threshold_pct)
+
+
+def test_calibration_brings_inflated_scores_back_to_the_return_rate(spark, medium_data, tmp_path):
+    rows = decisions.model_calibration_job(spark, medium_data, str(tmp_path)).toArrow().to_pandas()
+    assert rows.transaction_id.is_unique and rows.sort_values("raw_score").calibrated_prob.is_monotonic_increasing
+    test = rows[rows.split == "test"]
+    raw_errors, errors = test.raw_score - test.returned, test.calibrated_prob - test.returned
+    assert abs(errors.mean()) < 0.02 < raw_errors.mean() and (errors**2).mean() < (raw_errors**2).mean()
+    assert brute_force.roc_auc(test.calibrated_prob, test.returned) > 0.6
+    assert read_report(tmp_path / "portfolio_impact").baseline_clv[0] > 0
+    assert len(read_report(tmp_path / "calibration")) == 2
+
 
 @pytest.mark.parametrize(
     ("job", "learner"),
@@ -125,18 +158,39 @@ def test_importance_goes_to_the_feature_that_decides(spark, tmp_path):
     assert_same_rows(ranking, expected)
 
 
-def test_a_search_reports_every_setting_and_saves_the_winner(spark, small_data, tmp_path):
-    table = training.boosted_trees_grid_search(spark, small_data, str(tmp_path), TINY_GRIDS[2]).toPandas()
+@pytest.mark.parametrize(
+    ("job", "name", "n_settings"),
+    [
+        (training.logistic_grid_search, "logistic_regression", 4),
+        (training.random_forest_grid_search, "random_forest", 8),
+        (training.boosted_trees_grid_search, "boosted_trees", 48),
+    ],
+)
+def test_a_full_search_reports_every_setting_and_saves_the_winner(spark, small_data, tmp_path, job, name, n_settings):
+    table = job(spark, small_data, str(tmp_path)).toPandas()
     n_kept = (brute_force.feature_matrix(small_data).returned == 0).sum()
-    assert list(table.n_rounds) == [2, 4] and set(table.balanced_rows) == {2 * (n_kept - round(n_kept / 5))}
+    assert len(table) == n_settings and set(table.balanced_rows) == {2 * (n_kept - round(n_kept / 5))}
     (best,) = table[table.is_best].itertuples()
-    assert best.mean_f1 == table.mean_f1.max() and best.test_roc_auc > 0.55
+    assert best.mean_f1 == table.mean_f1.max() and table.mean_f1.min() > 0.5 and best.test_roc_auc > 0.55
     assert list(table.test_roc_auc.notna()) == list(table.is_best)
-    assert ReturnModel.is_saved(spark, str(tmp_path / "models/boosted_trees"))
+    assert ReturnModel.is_saved(spark, str(tmp_path / "models" / name))
+
+
+def test_training_on_a_handful_of_rows_still_compares_three_models(spark, tmp_path):
+    shop = [transaction(number, click_depth=number, returned=int(number < 3)) for number in range(8)]
+    data_dir = write_tables(tmp_path / "in", shop_transactions=shop)
+    comparison = training.return_model_training_job(spark, data_dir, str(tmp_path / "out"), TINY_GRIDS).toPandas()
+    assert set(comparison.model) == {grid.name for grid in TINY_GRIDS} and comparison.is_best.sum() == 1
+    assert set(zip(comparison.test_rows, comparison.test_returns)) == {(2, 1)}
+
+
+def test_the_whole_search_is_the_default():
+    for job in (study.full_study_run, training.return_model_training_job):
+        assert inspect.signature(job).parameters["grids"].default is FULL_GRIDS
 
 
 def test_a_stopped_study_resumes_at_the_unfinished_stage(spark, small_data, tmp_path, monkeypatch):
-    def stop(*_: object) -> None:
+    def stop(*_: object, **__: object) -> None:
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
@@ -166,4 +220,11 @@ def test_a_stopped_study_resumes_at_the_unfinished_stage(spark, small_data, tmp_
     assert list(comparison[["tp", "fp", "fn", "tn"]].sum(axis=1)) == list(comparison.test_rows)
     assert list(comparison[comparison.is_best].f1) == [comparison.f1.max()]
     sizes = {"feature_importances": 20, "confusion_matrices": 12, "metric_targets": 4, "class_counts": 3}
+    sizes |= {"f1_by_threshold": 243, "best_threshold": 3}
     assert {name: len(read_report(tmp_path / "train" / name)) for name in sizes} == sizes
+
+    risk = read_report(tmp_path / "value/predicted_vs_actual").iloc[0]
+    assert risk.mean_pred_return_prob == pytest.approx(risk.actual_return_rate, abs=0.02)
+    winner = str(tmp_path / "train/models/boosted_trees")
+    stored = ReturnModel.load(spark, winner).threshold_pct
+    assert training.threshold_tuning_job(spark, small_data, model_dir=winner).where("is_best").first()[0] == stored
