@@ -11,6 +11,9 @@ import numpy as np
 BIN_BITS = 6
 BINS = 2**BIN_BITS
 
+# A smaller gain is rounding noise.
+_MIN_GAIN = 1e-6
+
 # A tree is an array of nodes. A row goes to node ``left`` if its bin is at most ``cut``, and else to the
 # node after that. A leaf is its own ``left``, with a cut that no bin exceeds.
 NODE = np.dtype(
@@ -38,18 +41,19 @@ def grow(
         level = np.zeros(width, NODE)
         level["left"], level["cut"] = first + np.arange(width), BINS - 1
         level["n_rows"] = np.bincount(node, minlength=width)
-        level["value"] = np.bincount(node, target, width) / (np.bincount(node, weight, width) + penalty)
+        totals = np.array([np.bincount(node, amount, width) for amount in (target, weight)])
+        level["value"] = totals[0] / (totals[1] + penalty)
         levels.append(level)
         if len(levels) > max_depth:
             break
 
         tried = candidates(width)
-        seen = bins[tried[:, 0]] if tried.shape[1] == 1 else np.take_along_axis(bins, tried[:, node], axis=0)
-        gains = _split_gains(seen + node * BINS, target, weight, width, penalty, min_weight)
-        splits = np.flatnonzero((gains.max(axis=1) > 1e-9) & (level["n_rows"] >= min_split))
-        best = gains.argmax(axis=1)[splits]
-        level["feature"][splits] = np.broadcast_to(tried, (len(tried), width))[best // BINS, splits]
-        level["cut"][splits], level["gain"][splits] = best % BINS, gains[splits, best]
+        seen = bins[tried[:, 0]] if tried.shape[1] == 1 else _bins_of(tried, node, bins)
+        slots, gains = _split_gains(_histograms(seen, node, target, weight, width), totals, penalty, min_weight)
+        slots, gains = _best_per_node(slots, gains, len(tried) * BINS, level["n_rows"] >= min_split)
+        splits, choice, cut = np.unravel_index(slots, (width, len(tried), BINS))
+        level["feature"][splits] = tried[choice, splits % tried.shape[1]]
+        level["cut"][splits], level["gain"][splits] = cut, gains
         first, width = first + width, 2 * len(splits)
         level["left"][splits] = np.arange(first, first + width, 2)
 
@@ -72,18 +76,45 @@ def predict(tree: np.ndarray, bins: np.ndarray, max_depth: int, min_split: int =
 
 
 def _descend(nodes: np.ndarray, at: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    tested = bins.take((nodes["feature"].astype(np.intp) * len(at)).take(at) + np.arange(len(at)))
-    return nodes["left"].astype(np.intp).take(at) + (tested > nodes["cut"].take(at))
+    return nodes["left"].astype(np.intp).take(at) + (_bins_of(nodes["feature"], at, bins) > nodes["cut"].take(at))
+
+
+def _bins_of(features: np.ndarray, at: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """Each row's bin in the feature, or features, of the node that it is at."""
+    return bins.take((features.astype(np.intp) * len(at)).take(at, axis=-1) + np.arange(len(at)))
+
+
+def _histograms(seen: np.ndarray, node: np.ndarray, target: np.ndarray, weight: np.ndarray, width: int) -> np.ndarray:
+    """The sums of target and of weight, each by node, tried feature and bin."""
+    sums, start = np.empty((2, width, len(seen), BINS)), node * BINS
+    for choice, bins in enumerate(seen):
+        slots = start + bins
+        for histogram, amount in zip(sums, (target, weight)):
+            histogram[:, choice] = np.bincount(slots, amount, width * BINS).reshape(width, BINS)
+    return sums
 
 
 def _split_gains(
-    slots: np.ndarray, target: np.ndarray, weight: np.ndarray, width: int, penalty: float, min_weight: float
-) -> np.ndarray:
-    """Per node, the gain of every cut of every tried feature, from each row's slot in their histograms."""
-    histograms = [[np.bincount(feature, amount, width * BINS) for feature in slots] for amount in (target, weight)]
-    below, weight_below = np.reshape(histograms, (2, len(slots), width, BINS)).cumsum(axis=-1)
-    above, weight_above = below[..., -1:] - below, weight_below[..., -1:] - weight_below
-    damping = penalty or np.finfo(float).tiny
-    fit = below**2 / (weight_below + damping) + above**2 / (weight_above + damping)
-    gains = (fit - fit[..., -1:]) * (np.minimum(weight_below, weight_above) >= min_weight)
-    return gains.transpose(1, 0, 2).reshape(width, -1)
+    histograms: np.ndarray, totals: np.ndarray, penalty: float, min_weight: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The histogram slots after which a cut is allowed, and their gains. Deep in a tree, most slots are empty."""
+    slots = np.flatnonzero(histograms[1] > 0)
+    amounts = histograms.reshape(2, -1).take(slots, axis=1)
+    starts = np.flatnonzero(np.diff(slots >> BIN_BITS, prepend=-1))
+    below = amounts.cumsum(axis=1)
+    below -= (below - amounts).take(starts, axis=1).repeat(np.diff(starts, append=len(slots)), axis=1)
+    whole = totals.take(slots // histograms[0, 0].size, axis=1)
+    allowed = np.flatnonzero(np.minimum(below[1], whole[1] - below[1]) >= min_weight)
+    below, whole = below.take(allowed, axis=1), whole.take(allowed, axis=1)
+    left, right, unsplit = (target**2 / (weight + penalty) for target, weight in (below, whole - below, whole))
+    return slots[allowed], left + right - unsplit
+
+
+def _best_per_node(
+    slots: np.ndarray, gains: np.ndarray, slots_per_node: int, may_split: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    owners, highest = slots // slots_per_node, np.where(may_split, _MIN_GAIN, np.inf)
+    np.maximum.at(highest, owners, gains)
+    tied = np.flatnonzero(gains == highest[owners])
+    best = tied[np.diff(owners[tied], prepend=-1) > 0]
+    return slots[best], gains[best]

@@ -27,8 +27,3 @@ def build_session(app_name: str = "returnlens", overrides: Mapping[str, str] | N
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def heap_bytes(spark: SparkSession) -> int:
-    """The heap of the session's own JVM, where Spark ML assembles its models."""
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
