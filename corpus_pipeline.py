@@ -25,8 +25,8 @@ _READ_COLUMNS = ("doc_id", "text", "source")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included."""
-    model = QualityModel.fit(docs, read_corpus_table(spark, sf_dir, "labels"))
+    """Drop what the quality rules reject, null and empty texts included. They learn from the input tables."""
+    model = QualityModel.fit(*[read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")])
     return _restore(model.apply(_shield(docs)).where("kept"), docs)
 
 

@@ -62,12 +62,13 @@ def unused_name(rows: DataFrame, wish: str) -> str:
 def _write(rows: DataFrame, path: str, rows_per_file: int) -> DataFrame:
     spark = rows.sparkSession
     # Nothing reads the shuffles behind a stored table again, but Spark would hold them until a garbage collection.
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    was_off = spark.conf.get(_FREE_SHUFFLE_FILES) == "false"
     spark.conf.set(_FREE_SHUFFLE_FILES, True)
     try:
         rows.write.options(compression="zstd", maxRecordsPerFile=rows_per_file).parquet(path)
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLE_FILES, False)
     return spark.read.schema(rows.schema).parquet(path)
 
 
