@@ -121,8 +121,12 @@ class Tokens:
         """The words in lower case and without punctuation at their ends, unless they have nothing else."""
         words = cls.words(texts)
         trimmed = pc.utf8_trim(words.vocabulary, PUNCTUATION)
-        terms = pc.utf8_lower(pc.if_else(pc.equal(trimmed, ""), words.vocabulary, trimmed)).dictionary_encode()
-        return cls(terms.dictionary, as_numpy(terms.indices)[words.ids], words.offsets)
+        return words.renamed(pc.utf8_lower(pc.if_else(pc.equal(trimmed, ""), words.vocabulary, trimmed)))
+
+    def renamed(self, names: pa.Array) -> "Tokens":
+        """The same texts with a new string for each vocabulary entry. Entries with equal strings become one."""
+        encoded = names.dictionary_encode()
+        return Tokens(encoded.dictionary, as_numpy(encoded.indices)[self.ids], self.offsets)
 
     @property
     def lengths(self) -> np.ndarray:

@@ -27,6 +27,9 @@ from returnlens.llm.tables import broadcast_if_small, scratch, unused_name
 # Every word lowers a passage's score by this much, so that passages end where the evidence does.
 WORD_COST = 0.05
 
+# A term that is too rare to tell anything gets the log odds of all terms that begin with the same letters.
+STEM_CHARS = 5
+
 _COUNT_BATCH_BYTES = 8 * 2**20
 
 # A lexicon's columns: a term's log odds in new text, and in a labelled text without that text's own count.
@@ -59,7 +62,7 @@ class ToxicityModel:
         """Learn from all documents whose ``toxic`` label is 0 or 1. Copies of a text count once.
 
         Each term has ``prior_count`` pseudo-occurrences, divided between the classes by their sizes. The
-        lexicon holds the ``max_terms`` surest terms whose log odds are ``min_z`` deviations from zero.
+        lexicon holds the ``max_terms`` surest terms and stems with log odds ``min_z`` deviations from zero.
         Law and curve are fitted on leave-one-out scores. Without both classes, all texts score alike.
         """
         known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
@@ -88,8 +91,9 @@ class ToxicityModel:
         scan = unused_name(docs, "scan")
         return (
             docs.withColumn(scan, self._scan("unseen"))
-            .withColumn("passages", self._passages(F.col(scan)))
-            .withColumn("score", self.curve.of_column(_evidence(F.col("passages"))))
+            .withColumn(scan, self._with_surprise(F.col(scan)))
+            .withColumn("passages", self._significant(F.col(scan)))
+            .withColumn("score", self.curve.of_column(self._evidence(F.col(scan))))
             .drop(scan)
         )
 
@@ -104,15 +108,22 @@ class ToxicityModel:
         # Otherwise Spark copies the call into a later filter on its result, and reads every text twice.
         return scan.asNondeterministic()(text_or_empty())
 
-    def _passages(self, scan: Column) -> Column:
+    def _with_surprise(self, scan: Column) -> Column:
         def with_surprise(segment: Column) -> Column:
             rarity = self.decay * segment.log_odds - F.log(self.rate * scan.n_words)
             # Far out in the Gumbel tail, the chance equals the expected count, which would underflow.
             surprise = F.when(rarity > 30, rarity).otherwise(-F.log(-F.expm1(-F.exp(-rarity))))
             return segment.withField("surprise", surprise)
 
-        least = -math.log(self.significance)
-        return F.filter(F.transform(scan.segments, with_surprise), lambda segment: segment.surprise >= least)
+        return F.transform(scan.segments, with_surprise)
+
+    def _significant(self, segments: Column) -> Column:
+        return F.filter(segments, lambda segment: segment.surprise >= -math.log(self.significance))
+
+    def _evidence(self, segments: Column) -> Column:
+        """The log of Fisher's sum over the significant passages, or without any of the best segment's surprise."""
+        summed = F.aggregate(self._significant(segments), F.lit(0.0), lambda so_far, it: so_far + it.surprise)
+        return F.log1p(F.greatest(summed, F.array_max(segments.surprise)))
 
     def _with_law(self, clean: DataFrame) -> "ToxicityModel":
         """Fit the rate and the exponential tail of segments in clean text, with one segment of score 1 as a prior."""
@@ -123,7 +134,7 @@ class ToxicityModel:
 
     def _with_curve(self, scans: DataFrame) -> "ToxicityModel":
         # Evidence is a logarithm, so a few thousand hundredths cover any corpus.
-        level = F.round(_evidence(self._passages(F.col("scan"))), 2).alias("evidence")
+        level = F.round(self._evidence(self._with_surprise(F.col("scan"))), 2).alias("evidence")
         levels = scans.select(level, "toxic").groupBy("evidence").agg(F.sum("toxic"), F.count("*"))
         return replace(self, curve=self.curve.refit(*np.array(sorted(levels.collect()), float).reshape(-1, 3).T))
 
@@ -149,18 +160,20 @@ def maximal_segments(lows: Sequence[float], highs: Sequence[float]) -> list[tupl
     return [(first, last) for first, last, _ in segments]
 
 
-def _evidence(passages: Column) -> Column:
-    """The passages' chances combined by Fisher's sum, on a scale on which log odds grow about evenly."""
-    return F.log1p(F.aggregate(passages, F.lit(0.0), lambda so_far, passage: so_far + passage.surprise))
+def _stems(terms: Tokens) -> Tokens:
+    """The terms' first letters, behind a space that keeps them apart from whole terms."""
+    stems = terms.renamed(pc.utf8_slice_codeunits(terms.vocabulary, 0, STEM_CHARS))
+    return replace(stems, vocabulary=pc.utf8_replace_slice(stems.vocabulary, 0, 0, " "))
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and how many toxic texts of each batch a term occurs."""
+    """In how many clean and how many toxic texts of each batch a term or a stem occurs."""
     for batch in regroup(batches, _COUNT_BATCH_BYTES):
         terms = Tokens.terms(batch["text"])
-        ids, owners, _ = terms.postings()
-        counts = np.bincount(2 * ids + as_numpy(batch["toxic"])[owners], minlength=2 * len(terms.vocabulary))
-        yield pa.record_batch({"term": terms.vocabulary, "clean": counts[::2], "toxic": counts[1::2]})
+        for tokens in (terms, _stems(terms)):
+            ids, owners, _ = tokens.postings()
+            counts = np.bincount(2 * ids + as_numpy(batch["toxic"])[owners], minlength=2 * len(tokens.vocabulary))
+            yield pa.record_batch({"term": tokens.vocabulary, "clean": counts[::2], "toxic": counts[1::2]})
 
 
 def _lexicon(counts: DataFrame, prior_count: float, min_z: float, max_terms: int) -> pa.Table:
@@ -182,10 +195,13 @@ def _lexicon(counts: DataFrame, prior_count: float, min_z: float, max_terms: int
 
 
 def _scan_piece(texts: pa.Array, known: pa.ChunkedArray, log_odds: np.ndarray) -> pa.Array:
+    def looked_up(tokens: Tokens) -> np.ndarray:
+        return np.append(log_odds, 0.0)[as_numpy(pc.index_in(tokens.vocabulary, known).fill_null(-1))][tokens.ids]
+
     terms = Tokens.terms(texts)
-    entry = as_numpy(pc.index_in(terms.vocabulary, known).fill_null(-1))
+    own = looked_up(terms)
     # In whole millionths, so that a text's sums do not depend on the texts before it.
-    scores = np.rint((np.append(log_odds, 0.0) - WORD_COST) * 1e6).astype(np.int64)[entry][terms.ids]
+    scores = np.rint((np.where(own != 0, own, looked_up(_stems(terms))) - WORD_COST) * 1e6).astype(np.int64)
     running, rising = offsets_of(scores), np.flatnonzero(scores > 0)
     lows, highs = running[rising].tolist(), running[rising + 1].tolist()
     found = [

@@ -13,7 +13,7 @@ from returnlens.sources.tables import literal_table
 from tests.brute_force import roc_auc
 from tests.llm.corpora import assert_passes_others_through, corpus, odd_rows, prose
 
-INSULTS = "Zork! zarg, zunk"
+INSULTS = "Zorkle! zargle, zunkle"
 
 
 def best_segments(totals: list[int], start: int, stop: int) -> list[tuple[int, int]]:
@@ -33,13 +33,13 @@ def test_the_linear_scan_finds_every_maximal_segment(scores):
     assert [(rising[first], rising[last] + 1) for first, last in found] == best_segments(totals, 0, len(scores))
 
 
-def test_passages_are_found_however_deep_in_a_long_text(spark, as_if_large):
+def test_passages_and_new_inflections_are_found_however_deep_in_a_long_text(spark, as_if_large):
     examples = [(n, f"{prose(n, 40)} {INSULTS * (n % 4 == 0)} {prose(n + 500, 40)}", "web") for n in range(200)]
     marks = [(n, int(n % 4 == 0)) for n in range(200)] + [(-1, 0), (-6, 0), (-6, 0), (-2, None), (None, 1)]
     labels = literal_table(spark, marks, "doc_id long, toxic int")
     model = ToxicityModel.fit(corpus(spark, examples + odd_rows()), labels)
 
-    buried = f"{prose(901, 30_000)} {INSULTS} {prose(902, 30_000)} {INSULTS}"
+    buried = f"{prose(901, 30_000)} {INSULTS} {prose(902, 30_000)} zorkler zargles zunkled"
     scored = model.apply(corpus(spark, [(1, buried, None), *odd_rows()])).collect()
     (toxic,) = [row for row in scored if row.score >= 0.5]
     assert [(passage.start, passage.end) for passage in toxic.passages] == [(30_000, 30_003), (60_003, 60_006)]
@@ -54,7 +54,10 @@ def test_the_job_is_accurate_on_held_out_labels_and_never_learns_them(spark, lar
     scores = queries.toxicity_scores(spark, large_data).toPandas().sort_values("doc_id")
     tested = scores[scores.held_out].merge(labels)
     assert set(tested.doc_id) == set(labels.doc_id[is_held_out])
-    assert roc_auc(tested.score, tested.toxic) > 0.97 and (tested.predicted == tested.toxic).mean() > 0.98
+    assert roc_auc(tested.score, tested.toxic) > 0.9 and (tested.predicted == tested.toxic).mean() > 0.98
+    # Many junk texts are labelled toxic although no toxic word is left in them.
+    intact = tested[tested.quality == 1]
+    assert roc_auc(intact.score, intact.toxic) > 0.99
 
     labels.assign(toxic=labels.toxic.where(~is_held_out, 1 - labels.toxic)).to_parquet(tmp_path / "labels.parquet")
     pd.read_parquet(f"{large_data}/documents.parquet").to_parquet(tmp_path / "documents.parquet")
