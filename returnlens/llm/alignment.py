@@ -1,51 +1,84 @@
-"""Banded alignment of two word sequences, with a bit per cell (Myers, 1999)."""
+"""Banded alignment of word sequences, with a bit per cell (Myers, 1999).
+
+One sequence meets several others at once: each has a lane of bits in the same long integers.
+"""
 
 from collections.abc import Sequence
 
-_COLUMNS_PER_STEP = 512
-_FIRST_BAND = 128
+import numpy as np
+
+_COLUMNS_PER_STEP = 64
+_FIRST_BAND = 256
+_BITS_AT_ONCE = 2**15
 
 
-def within_edits(first: Sequence[int], second: Sequence[int], max_edits: int) -> bool:
-    """Whether ``max_edits`` insertions, deletions and substitutions can turn one sequence into the other.
+def within_edits(probe: np.ndarray, others: Sequence[np.ndarray], max_edits: np.ndarray) -> np.ndarray:
+    """Whether ``max_edits`` insertions, deletions and substitutions turn the probe into each of the others.
 
-    An alignment within a narrow band settles most true copies; only a band of ``max_edits`` can refute one.
+    A narrow band settles most true copies, and only the rest are tried again in wider ones.
     """
-    gap = abs(len(first) - len(second))
-    if gap > max_edits:
-        return False
-    band = min(gap + _FIRST_BAND, max_edits)
-    while banded_distance(first, second, band) > max_edits:
-        if band == max_edits:
-            return False
-        band = min(8 * band, max_edits)
-    return True
-
-
-def banded_distance(rows: Sequence[int], columns: Sequence[int], band: int) -> int:
-    """An upper bound of the edit distance, exact if that is at most ``band``. The lengths may differ by ``band``.
-
-    The band moves down the matrix as a staircase. ``plus`` and ``minus`` mark where the current column
-    rises and falls from row to row, and ``corner`` is its value just above the band.
+    gaps = np.array([len(probe) - len(other) for other in others])
+    close, slack = np.zeros(len(others), bool), _FIRST_BAND
+    undecided = np.array(sorted(np.flatnonzero(abs(gaps) <= max_edits), key=gaps.__getitem__), int)
+    while len(undecided):
+        limits = np.minimum(abs(gaps) + slack, max_edits)
+        n_lanes = 1 + _BITS_AT_ONCE // (limits[undecided].max() + _COLUMNS_PER_STEP)
+        for first in range(0, len(undecided), n_lanes):
+            lanes = undecided[first : first + n_lanes]
+            close[lanes] = _align(probe, [others[lane] for lane in lanes], gaps[lanes], limits[lanes])
+        undecided, slack = undecided[(~close & (limits < max_edits))[undecided]], 8 * slack
+    return close
+
+
+def _align(probe: np.ndarray, others: Sequence[np.ndarray], gaps: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Move the band down the matrices as a staircase, and drop each lane as soon as it is decided.
+
+    Values never fall along the diagonal that leads to a lane's last cell. Padding both sequences alike
+    leaves their distance as it is, so that diagonal can be read after every step, even past its end.
+    """
+    above, below = int((limits - gaps).max()) // 2, int((limits + gaps).max()) // 2
+    width = (above + below + _COLUMNS_PER_STEP) // 8 * 8 + 8
+    padded = np.zeros((1 + len(others), max(len(probe), *map(len, others)) + width), np.uint32)
+    for row, words in zip(padded, (probe, *others)):
+        row[: len(words)] = words
+
+    close, lanes = np.zeros(len(others), bool), np.arange(len(others))
+    slopes, corner, top, done = np.ones((len(others), width), np.int8), np.zeros(len(others), int), 0, 0
+    while len(lanes):
+        columns = padded[1 + lanes, done : done + _COLUMNS_PER_STEP].T
+        slopes = _advance(slopes, np.packbits(columns[:, :, None] == padded[0, top : top + width], -1, "little"))
+        corner, done = corner + _COLUMNS_PER_STEP, done + _COLUMNS_PER_STEP
+
+        depth = done + gaps[lanes] - top
+        on_course = (depth < 0) | (corner + (slopes * (np.arange(width) < depth[:, None])).sum(axis=1) <= limits[lanes])
+        ended = done + gaps[lanes] >= len(probe)
+        close[lanes] = on_course & ended
+        lanes, slopes, corner = (values[on_course & ~ended] for values in (lanes, slopes, corner))
+
+        passed = max(0, done - above) - top
+        corner, top = corner + slopes[:, :passed].sum(axis=1), top + passed
+        slopes = np.concatenate([slopes[:, passed:-1], np.ones((len(lanes), passed + 1), np.int8)], axis=1)
+    return close
+
+
+def _advance(slopes: np.ndarray, matches: np.ndarray) -> np.ndarray:
+    """From how each lane's column changes from row to row, to the same after the columns of ``matches``.
+
+    The last bit of a lane is not a row. It takes up the carry, which must not reach the next lane.
     """
-    top = height = plus = minus = corner = 0
-    for start in range(0, len(columns), _COLUMNS_PER_STEP):
-        step = columns[start : start + _COLUMNS_PER_STEP]
-        dropped = max(0, start - band) - top
-        above = (1 << dropped) - 1
-        corner += (plus & above).bit_count() - (minus & above).bit_count() + len(step)
-        top, height = top + dropped, height - dropped
-        inside = rows[top : start + len(step) + band]
-        full = (1 << len(inside)) - 1
-        plus, minus, height = (plus >> dropped) | (full >> height << height), minus >> dropped, len(inside)
-
-        matches = dict.fromkeys(step, 0)
-        for row, word in enumerate(inside):
-            if word in matches:
-                matches[word] |= 1 << row
-        for word in step:
-            equal = matches[word] | minus
-            diagonal = (((equal & plus) + plus) ^ plus) | equal
-            rises = ((minus | (full ^ (diagonal | plus))) << 1) | 1
-            plus, minus = (((plus & diagonal) << 1) | (full ^ (diagonal | rises))) & full, rises & diagonal & full
-    return corner + plus.bit_count() - minus.bit_count() + len(rows) - top - height
+
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little"), "little")
+
+    first_rows = int.from_bytes(b"\1".ljust(slopes.shape[1] // 8, b"\0") * len(slopes), "little")
+    rows = (first_rows << slopes.shape[1] - 1) - first_rows
+    plus, minus = packed(slopes > 0) & rows, packed(slopes < 0)
+    data, size = matches.tobytes(), slopes.size // 8
+    for start in range(0, len(data), size):
+        equal = int.from_bytes(data[start : start + size], "little") | minus
+        diagonal = (((equal & plus) + plus) ^ plus) | equal
+        rises = ((minus | (rows ^ (diagonal | plus))) << 1) | first_rows
+        plus, minus = (((plus & diagonal) << 1) | (rows ^ (diagonal | rises))) & rows, rises & diagonal & rows
+    both = np.frombuffer(plus.to_bytes(size, "little") + minus.to_bytes(size, "little"), np.uint8)
+    rising, falling = np.unpackbits(both, bitorder="little").view(np.int8).reshape(2, *slopes.shape)
+    return rising - falling

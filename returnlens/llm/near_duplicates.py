@@ -5,9 +5,11 @@ shingles under one permutation and keeps them in the order of the text. Texts th
 agree in content and in order, as texts within a small edit distance do.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -17,15 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnlens.functions.draws import DEFAULT_SEED
+from returnlens.functions.vectors import to_matrix
 from returnlens.llm.alignment import within_edits
-from returnlens.llm.batches import GOLDEN, as_lists, scramble, window_hashes
+from returnlens.llm.batches import GOLDEN, as_lists, as_numpy, scramble, window_hashes
 from returnlens.llm.components import connected_components, contract, relabel
 from returnlens.llm.expressions import text_or_empty
 from returnlens.llm.tables import Store, broadcast_if_small, keep, numbered, scratch, unused_name
+from returnlens.session import shuffle_partitions
 
-# A bucket's undecided texts meet the others in tiles of about this many by this many.
-TILE_TEXTS = 1024
+# Texts meet in tiles of about this many words by this many. A text's sketches count as some words too.
+TILE_WORDS = 2**19
 
+_WORDS_PER_TEXT = 200
 _SIGNATURE_WORDS = 32
 _HASHES_AT_ONCE = 2**18
 
@@ -77,9 +82,10 @@ def group_near_duplicates(
     one minus edits over the greater length, of ``min_similarity`` or more. A class is a connected set of
     links. No bucket is capped: two texts that share a sketch end in one class or are proved dissimilar.
 
-    Equal texts are collapsed first. Each text is then aligned with its likeliest bucket leaders, which
-    joins large groups of copies in linear work. Only texts that remain outside their bucket's main class
-    meet its other texts, under a bound that spares the alignment of clearly different ones.
+    Equal texts are collapsed first. The buckets with the same first text form its circle. Each text is
+    aligned with the leaders of its likeliest circles, which joins large groups of copies in linear work.
+    Only texts that remain outside a circle's main group meet its other texts, in tiles of bounded size
+    that return links rather than pairs. That work is quadratic in a crowd of alike but unlinked texts.
 
     Every row is returned, and whole texts are compared. Null, empty and blank texts form one class.
     The row with the least id is kept, one with a null id last, and of repeated rows just one.
@@ -88,14 +94,15 @@ def group_near_duplicates(
     texts = rows.select(F.col("number").alias("node"), F.col("row.doc_id"), text_or_empty("row.text").alias("text"))
     with scratch(docs.sparkSession, "near-duplicates") as store:
         sketched = store(texts.select("node", "doc_id", _sketch(sketcher).alias("it")).select("node", "doc_id", "it.*"))
-        distinct = store(sketched.groupBy("digest").agg(F.min("node").alias("node"), F.first("keys").alias("keys")))
-        members = _shared_buckets(distinct, store)
-        involved = texts.join(broadcast_if_small(store(members.select("node").distinct())), "node")
-        profiles = store(involved.select("node", _profile().alias("it")).select("node", "it.*"))
-
-        early = connected_components(store(_verify(_leader_pairs(members), profiles, min_similarity)), store)
-        placed = store(relabel(members.select("key", "node", F.col("node").alias("group")), "group", early))
-        links = _verify(_open_pairs(placed, profiles, min_similarity, store), profiles, min_similarity)
+        firsts = (F.min("node").alias("node"), F.min("n_words").alias("n_words"), F.first("keys").alias("keys"))
+        distinct = store(sketched.groupBy("digest").agg(*firsts))
+        circles = _circles(distinct, store)
+        involved = texts.join(broadcast_if_small(store(circles.select("node").distinct())), "node")
+        profiles = store(involved.select("node", _profile(sketcher).alias("it")).select("node", "it.*"))
+
+        early = connected_components(store(_leader_links(circles, profiles, min_similarity)), store)
+        placed = store(relabel(circles.withColumn("group", F.col("node")), "group", early))
+        links = _remaining_links(placed, profiles, min_similarity, store)
         late = connected_components(store(contract(links, early)), store)
 
         copies = sketched.drop("keys").join(distinct.select("digest", F.col("node").alias("group")), "digest")
@@ -118,92 +125,109 @@ def word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.uint32, len(words))
 
 
-def _shared_buckets(distinct: DataFrame, store: Store) -> DataFrame:
-    """``key``, ``node`` and the bucket's ``leader``, for every sketch that several texts have."""
-    entries = distinct.select("node", F.explode("keys").alias("key"))
+def _circles(distinct: DataFrame, store: Store) -> DataFrame:
+    """Per text and ``leader``, the ``places`` of the text's sketches that lie in shared buckets led by it."""
+    entries = distinct.select("node", "n_words", F.posexplode("keys").alias("place", "key"))
     buckets = entries.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("texts"))
-    return store(entries.join(broadcast_if_small(store(buckets.where(F.col("texts") > 1).drop("texts"))), "key"))
-
-
-def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Each text with the leader that it meets most often, and with the first leader that it meets at all."""
-    votes = members.where(F.col("node") != F.col("leader")).groupBy("node", "leader").count()
-    leaders = F.array(F.min_by("leader", F.struct(-F.col("count"), "leader")), F.min("leader"))
-    chosen = votes.groupBy("node").agg(F.array_distinct(leaders).alias("leaders"))
-    return chosen.select(F.explode("leaders").alias("a"), F.col("node").alias("b"))
-
-
-def _open_pairs(placed: DataFrame, profiles: DataFrame, min_similarity: float, store: Store) -> DataFrame:
-    """The pairs that share a bucket but not yet a group, and that their signatures cannot tell apart."""
-    sizes = placed.groupBy("key", "group").count()
-    buckets = sizes.groupBy("key").agg(F.sum("count").alias("texts"), F.max(F.struct("count", "group")).alias("main"))
-    strays = F.col("texts") - F.col("main.count")
-    layout = buckets.where(strays > 0).select(
-        "key",
-        F.col("main.group").alias("main"),
-        F.ceil(strays / TILE_TEXTS).alias("tile_rows"),
-        F.ceil(F.col("texts") / TILE_TEXTS).alias("tile_columns"),
-    )
-    entries = placed.join(store(layout), "key").join(profiles.drop("words"), "node")
-    entries = entries.withColumn("stray", F.col("group") != F.col("main"))
-
-    def tiled(side: DataFrame, name: str, own: str, every: str) -> DataFrame:
-        return side.select(
-            "key",
-            F.pmod(F.xxhash64("node"), F.col(own)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every),
-            F.struct("node", "group", "stray", "n_words", "signature").alias(name),
-        )
-
-    a, b, tile = F.col("a"), F.col("b"), ["tile_rows", "tile_columns"]
-    undecided = (a.group != b.group) & (~b.stray | (a.node < b.node))
-    return (
-        tiled(entries.where("stray"), "a", *tile)
-        .join(tiled(entries, "b", *reversed(tile)).hint("merge"), ["key", *tile])
-        .where(undecided & _may_be_similar(a, b, min_similarity))
-        .select(F.least(a.node, b.node).alias("a"), F.greatest(a.node, b.node).alias("b"))
-        .distinct()
-    )
-
-
-def _max_edits(a: Column, b: Column, min_similarity: float) -> Column:
-    return F.floor((1 - min_similarity) * F.greatest(a.n_words, b.n_words) + 1e-6)
+    members = entries.join(broadcast_if_small(store(buckets.where(F.col("texts") > 1).drop("texts"))), "key")
+    return store(members.groupBy("leader", "node", "n_words").agg(F.collect_list("place").alias("places")))
 
 
-def _may_be_similar(a: Column, b: Column, min_similarity: float) -> Column:
-    """A test that every similar pair passes.
+def _max_edits(longer: np.ndarray, min_similarity: float) -> np.ndarray:
+    return ((1 - min_similarity) * longer + 1e-6).astype(int)
 
-    A substitution changes at most two bits of a signature, and an insertion or deletion one bit and the length.
-    """
-    gap, max_edits = F.abs(a.n_words - b.n_words), _max_edits(a, b, min_similarity)
-    changed = [F.bit_count(a.signature[word].bitwiseXOR(b.signature[word])) for word in range(_SIGNATURE_WORDS)]
-    return (gap <= max_edits) & (sum(changed, gap) <= 2 * max_edits)
 
+def _leader_links(circles: DataFrame, profiles: DataFrame, min_similarity: float) -> DataFrame:
+    """Try each text against the leader that it meets most often, and against the first that it meets at all."""
 
-def _verify(pairs: DataFrame, profiles: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose words align closely enough."""
+    def align(first: pa.BinaryScalar, second: pa.BinaryScalar) -> bool:
+        a, b = np.frombuffer(first.as_buffer(), np.uint32), np.frombuffer(second.as_buffer(), np.uint32)
+        return bool(within_edits(a, [b], _max_edits(np.array([max(len(a), len(b))]), min_similarity))[0])
 
     @F.arrow_udf("boolean")
-    def aligns(firsts: pa.Array, seconds: pa.Array, limits: pa.Array) -> pa.Array:
-        def words(packed: pa.BinaryScalar) -> list[int]:
-            return np.frombuffer(packed.as_py(), np.uint32).tolist()
+    def aligns(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        return pa.array(map(align, firsts, seconds), pa.bool_())
 
-        return pa.array(map(within_edits, map(words, firsts), map(words, seconds), limits.to_pylist()), pa.bool_())
+    leaders = F.array(F.min_by("leader", F.struct(-F.size("places"), "leader")), F.min("leader"))
+    chosen = circles.where(F.col("node") != F.col("leader")).groupBy("node").agg(leaders.alias("leaders"))
+    return (
+        chosen.select(F.explode(F.array_distinct("leaders")).alias("a"), F.col("node").alias("b"))
+        .join(profiles.select("node", "words").toDF("a", "first").hint("merge"), "a")
+        .join(profiles.select("node", "words").toDF("b", "second").hint("merge"), "b")
+        .where(aligns.asNondeterministic()("first", "second"))
+        .select("a", "b")
+    )
 
-    def side(node: str, name: str) -> DataFrame:
-        return profiles.select(F.col("node").alias(node), F.struct("words", "n_words", "signature").alias(name))
 
-    first, second = F.col("first"), F.col("second")
-    # Marked so that Spark does not move the alignment in front of the cheap test.
-    aligned = aligns.asNondeterministic()(first.words, second.words, _max_edits(first, second, min_similarity))
-    return (
-        pairs.join(side("a", "first").hint("merge"), "a")
-        .join(side("b", "second").hint("merge"), "b")
-        .where(_may_be_similar(first, second, min_similarity))
-        .select("a", "b", aligned.alias("aligned"))
-        .where("aligned")
-        .drop("aligned")
+def _remaining_links(placed: DataFrame, profiles: DataFrame, min_similarity: float, store: Store) -> DataFrame:
+    """Links between the groups of each circle, from a grid of tiles: its strays down, and all its texts across."""
+    sizes = placed.groupBy("leader", "group").agg(F.sum(F.col("n_words") + _WORDS_PER_TEXT).alias("size"))
+    totals = sizes.groupBy("leader").agg(F.sum("size").alias("size"), F.max(F.struct("size", "group")).alias("main"))
+    strays = F.col("size") - F.col("main.size")
+    grids = store(
+        totals.where(strays > 0).withColumns(
+            {"rows": F.ceil(strays / TILE_WORDS), "columns": F.ceil(F.col("size") / TILE_WORDS)}
+        )
+    )
+    tiled_words = grids.agg(F.sum(F.col("size") * F.col("rows") + strays * F.col("columns"))).first()[0] or 1
+
+    is_stray, draw = F.col("group") != F.col("main.group"), F.xxhash64("node")
+    own_row, own_column = F.pmod(draw, "rows"), F.pmod(draw, "columns")
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: F.array(row, own_column))
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: F.array(own_row, column))
+    entries = (
+        placed.join(grids, "leader")
+        .withColumn("at", F.explode(F.when(is_stray, F.array_union(down, across)).otherwise(down)))
+        .select(
+            F.xxhash64("leader", "at").alias("tile"),
+            *("node", "group", "n_words", "places"),
+            is_stray.alias("is_stray"),
+            (is_stray & (F.col("at")[0] == own_row)).alias("is_probe"),
+            (F.col("at")[1] == own_column).alias("is_target"),
+        )
+        .join(profiles.hint("merge"), "node")
+        .withColumn("bundle", F.pmod("tile", math.ceil(tiled_words / TILE_WORDS)))
     )
+    # Aligning costs far more than its bytes suggest, so Spark must not merge small partitions.
+    bundles = entries.repartition(shuffle_partitions(placed.sparkSession), "bundle").groupBy("bundle")
+    return bundles.applyInArrow(lambda bundle: _link_bundle(bundle, min_similarity), "a long, b long")
+
+
+def _link_bundle(bundle: pa.Table, min_similarity: float) -> pa.Table:
+    bundle = bundle.sort_by([("tile", "ascending"), ("node", "ascending")])
+    texts = {name: as_numpy(bundle[name]) for name in bundle.drop(["keys", "signature"]).column_names}
+    texts |= {name: to_matrix(bundle[name]).view(np.uint64) for name in ("keys", "signature")}
+    starts = np.unique(texts["tile"], return_index=True)[1].tolist()
+    tiles = ({name: it[start:stop] for name, it in texts.items()} for start, stop in pairwise([*starts, len(bundle)]))
+    links = np.array([link for tile in tiles for link in _link_tile(tile, min_similarity)], np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
+def _link_tile(tile: dict[str, np.ndarray], min_similarity: float) -> Iterator[tuple[int, int]]:
+    """Enough links to connect all similar pairs of a probe and a target. Groups once joined are not compared again."""
+    node, group, n_words, keys = tile["node"], tile["group"].copy(), tile["n_words"], tile["keys"]
+    for probe in np.flatnonzero(tile["is_probe"]):
+        gap, limit = abs(n_words - n_words[probe]), _max_edits(np.maximum(n_words, n_words[probe]), min_similarity)
+        is_due = tile["is_target"] & (~tile["is_stray"] | (node > node[probe]))
+        others = np.flatnonzero(is_due & (group != group[probe]) & (gap <= limit))
+        # A substitution changes at most two bits of a signature, and an insertion or deletion one bit and the length.
+        changed = np.bitwise_count(tile["signature"][others] ^ tile["signature"][probe]).sum(axis=1, dtype=int)
+        others = others[changed + gap[others] <= 2 * limit[others]]
+        # A pair is aligned only in the circle of the first sketch that it shares.
+        shared = keys[others] == keys[probe]
+        others = others[shared.any(axis=1) & (shared.argmax(axis=1)[:, None] == tile["places"][probe]).any(axis=1)]
+        if not len(others):
+            continue
+
+        # One text of each group is tried first, since a link to it settles the rest.
+        heads = np.unique(group[others], return_index=True)[1]
+        for turn in (others[heads], np.delete(others, heads)):
+            tried = turn[group[turn] != group[probe]]
+            own, *theirs = (np.frombuffer(tile["words"][text], np.uint32) for text in (probe, *tried))
+            for other in tried[within_edits(own, theirs, limit[tried])]:
+                if group[other] != group[probe]:
+                    group[group == group[other]] = group[probe]
+                    yield node[probe], node[other]
 
 
 def _verdicts(grouped: DataFrame, store: Store) -> DataFrame:
@@ -217,35 +241,32 @@ def _verdicts(grouped: DataFrame, store: Store) -> DataFrame:
 
 
 def _sketch(sketcher: OrderMinHash) -> Column:
-    def summary(text: pa.StringScalar) -> tuple[bytes, np.ndarray]:
+    def summary(text: pa.StringScalar) -> tuple[bytes, int, np.ndarray]:
         words = word_hashes(text.as_py())
-        return xxhash.xxh3_128_digest(words.tobytes()), sketcher.sketches(words)
+        return xxhash.xxh3_128_digest(words.tobytes()), len(words), sketcher.sketches(words)
 
-    @F.arrow_udf("digest binary, keys array<long>")
+    @F.arrow_udf("digest binary, n_words long, keys array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
-        digests, keys = zip(*map(summary, texts))
-        return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), _equal_lists(keys)], ["digest", "keys"])
+        digests, n_words, keys = map(list, zip(*map(summary, texts)))
+        return pa.StructArray.from_arrays([digests, n_words, _equal_lists(keys)], ["digest", "n_words", "keys"])
 
     return sketch("text")
 
 
-def _profile() -> Column:
-    """A text's packed ``words``, and a ``signature`` with a bit set for each occurrence of each word."""
+def _profile(sketcher: OrderMinHash) -> Column:
+    """A text's packed ``words``, its sketches, and a ``signature`` with a bit set for each occurrence of each word."""
 
     def signature(words: np.ndarray) -> np.ndarray:
         bits = np.zeros(64 * _SIGNATURE_WORDS, bool)
         bits[_label_occurrences(words.astype(np.uint64)) % np.uint64(len(bits))] = True
         return np.packbits(bits).view(np.int64)
 
-    @F.arrow_udf("words binary, n_words int, signature array<long>")
+    @F.arrow_udf("words binary, keys array<long>, signature array<long>")
     def profile(texts: pa.Array) -> pa.Array:
         sequences = [word_hashes(text.as_py()) for text in texts]
-        columns = [
-            pa.array([words.tobytes() for words in sequences], pa.binary()),
-            pa.array(map(len, sequences), pa.int32()),
-            _equal_lists([signature(words) for words in sequences]),
-        ]
-        return pa.StructArray.from_arrays(columns, ["words", "n_words", "signature"])
+        summaries = [_equal_lists(list(map(summarize, sequences))) for summarize in (sketcher.sketches, signature)]
+        packed = [words.tobytes() for words in sequences]
+        return pa.StructArray.from_arrays([packed, *summaries], ["words", "keys", "signature"])
 
     return profile("text")
 

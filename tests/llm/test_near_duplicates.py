@@ -38,14 +38,19 @@ def test_the_banded_alignment_decides_like_the_full_matrix(monkeypatch):
     monkeypatch.setattr(alignment, "_COLUMNS_PER_STEP", 4)
     monkeypatch.setattr(alignment, "_FIRST_BAND", 1)
     draws = random.Random(1)
-    for _ in range(400):
-        first = draws.choices(range(4), k=draws.randrange(50))
-        second = list(first)
-        for at in draws.choices(range(50), k=draws.randrange(6)):
-            second[at : at + draws.randrange(5)] = draws.choices(range(4), k=draws.randrange(5))
-        distance = edit_distance(first, second)
-        assert alignment.within_edits(first, second, distance)
-        assert not alignment.within_edits(first, second, distance - 1)
+
+    def edited(words: list[int]) -> np.ndarray:
+        words = list(words)
+        for at in draws.choices(range(50), k=draws.randrange(8)):
+            words[at : at + draws.randrange(7)] = draws.choices(range(4), k=draws.randrange(7))
+        return np.array(words, np.uint32)
+
+    for _ in range(100):
+        probe = draws.choices(range(4), k=draws.randrange(50))
+        others = [edited(probe) for _ in range(draws.randint(1, 9))]
+        distances = np.array([edit_distance(probe, other.tolist()) for other in others])
+        for spare in (0, -1, np.array(draws.choices(range(-2, 3), k=len(others)))):
+            assert (alignment.within_edits(np.array(probe), others, distances + spare) == (spare >= 0)).all()
 
 
 def test_sketches_notice_order_and_repetition():
@@ -60,11 +65,12 @@ def test_sketches_notice_order_and_repetition():
 
 
 def test_classes_equal_those_from_all_pairs_even_in_crowded_buckets(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_TEXTS", 4)
+    monkeypatch.setattr(near_duplicates, "TILE_WORDS", 1200)
     template, stream = prose(1, 70), prose(2, 400).split()
     texts = [f"{template} {prose(100 + n, 45)}" for n in range(30)]
     # These share little but the template with each other, so the leaders of their buckets are mostly strangers.
     texts += [f"{template} {prose(200 + n, 17)}" for n in range(5)]
+    texts += [f"{prose(300 + n, 14 + n)} {'buy now ' * 45}" for n in range(20)]
     texts += [" ".join(stream[start : start + 100]) for start in (0, 10, 20, 30, 41)]
     texts += [f"{prose(3, 50)} {prose(5, 50)}", f"{prose(5, 50)} {prose(3, 50)}", "Two words", "two  WORDS", "two"]
     rows = [(doc_id, text, None) for doc_id, text in enumerate(texts)] + odd_rows()
