@@ -20,13 +20,13 @@ from returnlens.llm.batches import offsets_of, ranges
 
 SCORE_UNIT = 2.0**-24
 
-BLOCK_DOCS = 8
+BLOCK_DOCS = 4
 WINDOW_DOCS = 1024
 
 # A list is long if at least this share of the shard's documents is in it.
-LONG_LIST_SHARE = 0.2
+LONG_LIST_SHARE = 0.08
 
-_POSTINGS_AT_ONCE = 2**19
+_POSTINGS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -89,14 +89,16 @@ def _search(
 
     best = np.empty(0, int), np.empty(0, int), np.empty(0)
     for window in range(0, n_slots, WINDOW_DOCS):
-        query, doc = np.nonzero(reached[:, window : window + WINDOW_DOCS] >= (thresholds - list_bound)[:, None])
-        doc += window
-        promising = reached[query, doc] + block_bound[query, doc // BLOCK_DOCS] >= thresholds[query]
-        query, doc = query[promising], doc[promising]
-        if not len(doc):
+        ahead = reached[:, window : window + WINDOW_DOCS]
+        is_pivot = ahead >= (thresholds - list_bound)[:, None]
+        lacking = thresholds[:, None] - block_bound[:, window // BLOCK_DOCS : (window + WINDOW_DOCS) // BLOCK_DOCS]
+        is_pivot &= ahead >= lacking.repeat(BLOCK_DOCS, axis=1)
+        is_read = is_pivot.any(axis=0)
+        if not is_read.any():
             continue
-        pivots, pivot_of = np.unique(doc, return_inverse=True)
-        score = reached[query, doc] + (lagging @ lists.long_impacts[pivots].T)[query, pivot_of]
+        query, doc = np.divmod(np.flatnonzero(is_pivot), ahead.shape[1])
+        from_long_lists = lagging @ lists.long_impacts.take(window + np.flatnonzero(is_read), axis=0).T
+        score, doc = ahead[query, doc] + from_long_lists[query, is_read.cumsum()[doc] - 1], window + doc
         enters = score >= thresholds[query]
         query, doc, score = (np.concatenate([old, new[enters]]) for old, new in zip(best, (query, doc, score)))
         order = np.lexsort((doc_ids[doc], -score, query))
