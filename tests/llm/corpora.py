@@ -1,6 +1,7 @@
 """Small corpora. All their texts are made up for the tests."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow.parquet as pq
@@ -49,5 +50,9 @@ def assert_passes_others_through(rows: Sequence[Row], *added: str) -> None:
         assert [row[name] for name in others] == others
 
 
+def assert_stays_in_the_jvm(rows: DataFrame) -> None:
+    assert not re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -11,7 +11,7 @@ from returnlens.llm.chat import ChatTemplate, format_conversations
 from returnlens.llm.queries import chat_read_back
 from returnlens.sources.tables import literal_table
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import prose
+from tests.llm.corpora import assert_stays_in_the_jvm, prose
 
 
 def turns_of(spark, rows):
@@ -50,7 +50,9 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
         trained = "".join(text for role, text in turns if role == "assistant")
         transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
         expected.append((conv_id, len(turns), digest(transcript), len(trained), digest(trained)))
-    assert_same_rows([row[:5] for row in chat_read_back(turns_of(spark, rows)).collect()], expected)
+    read_back = chat_read_back(turns_of(spark, rows))
+    assert_same_rows([row[:5] for row in read_back.collect()], expected)
+    assert_stays_in_the_jvm(read_back)
 
 
 def test_a_long_conversation_is_cut_into_examples_without_losing_a_turn(spark):

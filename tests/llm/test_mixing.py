@@ -8,7 +8,7 @@ from returnlens.functions.draws import DEFAULT_SEED, Draws
 from returnlens.llm import queries
 from returnlens.llm.mixing import cyclic_weights, mix, repeat_copies
 from returnlens.sources.tables import literal_table
-from tests.llm.corpora import assert_passes_others_through, corpus, odd_rows, prose, table_rows
+from tests.llm.corpora import assert_passes_others_through, assert_stays_in_the_jvm, corpus, odd_rows, prose, table_rows
 
 
 def reshared_targets(sizes: dict, weights: dict) -> dict:
@@ -40,6 +40,7 @@ def test_whole_copies_come_first_and_the_rest_in_pareto_order(spark, as_if_large
     mixed = mix(corpus(spark, rows), literal_table(spark, weights.items(), "source string, weight double"))
     found = mixed.withColumn("draw", Draws(DEFAULT_SEED, "doc_id", "size").uniform("mix")).collect()
     assert len(found) == len(rows)
+    assert_stays_in_the_jvm(mixed)
     assert_passes_others_through(found, "size", "source_size", "target", "copies", "draw")
 
     by_source = defaultdict(list)

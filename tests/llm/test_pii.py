@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from returnlens.llm import queries
 from returnlens.llm.pii import PiiModel
 from returnlens.llm.pii_examples import invented_examples
-from tests.llm.corpora import assert_passes_others_through, corpus, odd_rows, table_rows
+from tests.llm.corpora import assert_passes_others_through, assert_stays_in_the_jvm, corpus, odd_rows, table_rows
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -66,7 +66,7 @@ def test_context_decides_and_long_runs_do_no_harm(spark, model):
     redactions |= {text: text for text in harmless}
     found = model.apply(corpus(spark, [(1, text, None) for text in redactions]))
     assert dict(found.select("text", "redacted").collect()) == redactions
-    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_stays_in_the_jvm(found)
 
 
 def test_held_out_sentences_are_judged_right(spark, model):
