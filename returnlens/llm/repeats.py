@@ -18,7 +18,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -79,10 +79,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Anchors:
-    """A text's anchors: where they are, the anchor that ends their core, and which windows belong to them."""
+    """The anchors whose suffixes are sorted: where they are, where phrase and core end, and their windows."""
 
     at: np.ndarray
+    phrase_end: np.ndarray
     core_end: np.ndarray
+    core_phrases: np.ndarray
     first_window: np.ndarray
     windows: np.ndarray
 
@@ -100,8 +102,30 @@ class _Anchors:
         bounds = np.concatenate([[0], (least[1:] != least[:-1]).nonzero()[0] + 1, [len(least)]])
         at = least[bounds[:-1]].astype(np.int32)
         # A window's first and last anchor are always this far apart.
-        core_end = np.minimum(at.searchsorted(at + (min_bytes - gram - 2 * (stretch - 1))), len(at) - 1)
-        return cls(at, core_end, bounds[:-1], np.minimum(bounds[1:], len(text) - min_bytes + 1) - bounds[:-1])
+        core_bytes = min_bytes - gram - 2 * (stretch - 1)
+        own = _thin_periodic_runs(text, at, min_bytes)
+        last = np.minimum(at.searchsorted(at[own] + core_bytes), len(at) - 1)
+        windows = np.minimum(bounds[own + 1], len(text) - min_bytes + 1) - bounds[own]
+        return cls(at[own], at[own + 1], at[last], last - own, bounds[own], windows)
+
+
+def _thin_periodic_runs(text: bytes, at: np.ndarray, min_bytes: int) -> np.ndarray:
+    """The indices of the anchors that begin a phrase, with only one per ``min_bytes`` deep inside a periodic run.
+
+    Padding and ruled lines have an anchor in every period, down to every byte. Deep inside such a run all
+    anchors have the same phrases and windows, so those that stay still tie, match all that the others
+    would, and cover every byte. The run's ends stay whole, as far as a core and its second half reach.
+    """
+    gaps = at[1:] - at[:-1]
+    stays = np.ones(len(gaps), bool)
+    edges = np.concatenate([[0], (gaps[1:] != gaps[:-1]).nonzero()[0] + 1, [len(gaps)]])
+    limits = at[edges]
+    for run in (limits[1:] - limits[:-1] > 3 * min_bytes).nonzero()[0]:
+        start, end, period = limits[run], limits[run + 1], gaps[edges[run]]
+        if text[start : end - period] == text[start + period : end]:
+            first, stop = at.searchsorted([start + min_bytes, end - 2 * min_bytes])
+            stays[first:stop] = np.arange(stop - first) % (min_bytes // period) == 0
+    return stays.nonzero()[0]
 
 
 def _sort_suffixes(texts: DataFrame, min_bytes: int, store_result: Store) -> DataFrame:
@@ -187,18 +211,18 @@ def _without(data: Column, spans: Column) -> Column:
 def _phrases(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """A row per anchored suffix, ranked by the fingerprint of its first phrase."""
     for batch in regroup(batches):
-        core_ends, ranks = [], []
+        core_phrases, ranks = [], []
         for text in batch["text"].to_pylist():
             anchors = _Anchors.of(text, min_bytes)
-            core_ends.append(anchors.core_end[:-1])
-            ranks += [xxhash.xxh3_64_digest(text[start:end]) for start, end in pairwise(anchors.at.tolist())]
-        counts = np.array([len(ends) for ends in core_ends])
-        positions = ranges(np.zeros_like(counts), counts)
+            core_phrases.append(anchors.core_phrases)
+            phrases = zip(anchors.at.tolist(), anchors.phrase_end.tolist())
+            ranks += [xxhash.xxh3_64_digest(text[start:end]) for start, end in phrases]
+        counts = np.array([len(of_text) for of_text in core_phrases])
         yield pa.record_batch(
             {
                 "number": np.repeat(as_numpy(batch["number"]), counts),
-                "position": positions.astype(np.int32),
-                "core_phrases": (np.concatenate(core_ends) - positions).astype(np.int32),
+                "position": ranges(np.zeros_like(counts), counts).astype(np.int32),
+                "core_phrases": np.concatenate(core_phrases).astype(np.int32),
                 "rank": np.frombuffer(b"".join(ranks), np.int64),
             }
         )
@@ -213,7 +237,7 @@ def _flanks(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Re
         n_parts = -(-peers // SUFFIXES_PER_PART)
         draws = scramble(positions.astype(np.uint64) * GOLDEN + np.uint64(number)).astype(np.int64)
         parts = np.where(n_parts > 1, draws % n_parts, _WHOLE)
-        places = np.array([anchors.first_window, anchors.at, anchors.at[anchors.core_end], anchors.windows])
+        places = np.array([anchors.first_window, anchors.at, anchors.core_end, anchors.windows])
         for core, part, start, at, end, windows in zip(cores.tolist(), parts.tolist(), *places[:, positions].tolist()):
             if windows > 0:
                 flanks = text[start:at] + text[end : start + windows + min_bytes - 1]

@@ -2,6 +2,8 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
+
 from returnlens.llm import queries, repeats
 from tests.llm.corpora import assert_passes_others_through, corpus, odd_rows, prose, table_rows
 
@@ -34,6 +36,26 @@ def test_repeats_are_exact_to_the_byte_with_crowded_cores_and_odd_rows(spark, as
     assert_passes_others_through(cleaned, "spans", "kept_bytes")
 
 
+def test_periodic_runs_of_any_length_are_exact_to_the_byte(spark):
+    draws, texts = random.Random(6), []
+    for unit in (" ", "=", "-+", "é", "abc", "0, 1, ", "0123456789"):
+        # Few surroundings, so that runs of unequal length share the windows over their ends.
+        for length in (39, 40, 41, *draws.sample(range(42, 260), 12), 1000, 5000):
+            run = (unit * length)[draws.randrange(len(unit)) :][:length]
+            texts.append(f"{prose(draws.randrange(6), draws.choice([0, 9]))}{run}{prose(draws.randrange(6), 7)}")
+    texts += [f"{prose(7, 20)}{'#' * 3000}{'%' * 3000}!{'%' * 500}{prose(8, 20)}", "~" * 2000]
+    texts += ["".join(f"--------{chr(48 + n)}|" for n in range(70))]
+    cleaned = repeats.remove_repeats(corpus(spark, [(1, text, None) for text in texts]), 40).collect()
+    assert [(row.spans, row.kept_bytes) for row in cleaned] == by_counting_windows([row.text for row in cleaned], 40)
+
+
+@pytest.mark.parametrize("unit", [b" ", b"-=", b"spam "])
+def test_padding_has_fewer_suffixes_to_sort_than_prose(unit):
+    ordinary = prose(1, 50_000).encode()
+    padding = unit * (len(ordinary) // len(unit))
+    assert len(repeats._Anchors.of(padding, 400).at) < len(repeats._Anchors.of(ordinary, 400).at)
+
+
 def test_the_job_equals_counting_every_window(spark, small_data):
     docs = table_rows(small_data, "documents")
     expected = []
