@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnlens.llm.expressions import WHITE_SPACE, group_key, let, text_or_empty
-from returnlens.llm.tables import broadcast_if_small, keep, scratch, unused_name
+from returnlens.llm.tables import keep, look_up, scratch, unused_name
 
 
 def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0.02, min_pages: int = 3) -> DataFrame:
@@ -27,8 +27,7 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0
 
     all_lines = F.split("text", "\n")
     return (
-        docs.withColumn(key, group_key(host))
-        .join(broadcast_if_small(by_host), key, "left")
+        look_up(docs.withColumn(key, group_key(host)), by_host, key, spread_by="text", how="left")
         .withColumn(left, let(all_lines, surviving))
         .withColumn("n_lines", F.zeroifnull(F.array_size(all_lines)).cast("long"))
         .withColumn("n_dropped_lines", F.col("n_lines") - F.zeroifnull(F.array_size(left)))
@@ -52,12 +51,12 @@ def _boilerplate_by_host(docs: DataFrame, host: str, max_ratio: float, min_pages
     with scratch(docs.sparkSession, "pages") as store:
         pages = store(docs.select(group_key(host).alias("host"), worded.alias("lines")).distinct())
         totals = store(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
-        frequent = (
+        recurring = store(
             pages.select("host", F.explode("lines").alias("line"))
             .groupBy("host", "line")
             .agg(F.count("*").alias("pages"))
             .where(F.col("pages") >= min_pages)
-            .join(broadcast_if_small(totals), "host")
-            .where(F.col("pages") / F.col("host_pages") > max_ratio)
         )
+        ratio = F.col("pages") / F.col("host_pages")
+        frequent = look_up(recurring, totals, "host", spread_by="line").where(ratio > max_ratio)
         return keep(store(frequent).groupBy("host").agg(F.collect_list("line").alias("lines")), "boilerplate")

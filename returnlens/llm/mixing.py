@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from returnlens.functions.draws import DEFAULT_SEED, Draws
 from returnlens.llm.expressions import group_key, text_or_empty, word_count
-from returnlens.llm.tables import broadcast_if_small, keep, scratch, unused_name
+from returnlens.llm.tables import keep, look_up, scratch, unused_name
 from returnlens.operators.ordering import rank_rows, running_totals
 
 # Just short of certainty, so that documents which are all but sure to be drawn still have an order.
@@ -55,14 +55,14 @@ def mix(
         weighted = store(sources.join(weights.select(group_key("source").alias(key), "weight"), key, "left"))
         plans = store(_targets(weighted, key, share, max_copies).select(key, _plan().alias(plan)))
 
-        planned = sizes.join(broadcast_if_small(plans), key)
+        planned = look_up(sizes, plans, key, spread_by="doc_id")
         cutoffs = _cutoffs(planned.select(key, quota.rest.alias("rest"), rank.alias("rank"), size).dropna(), key)
         decided = plans.join(cutoffs, key, "left").select(key, quota.withField("cutoff", F.col("cutoff")).alias(plan))
         decided = keep(decided, "mix-plan")
 
     copies = F.when(size == 0, 0).when(rank <= quota.cutoff, quota.whole + 1).otherwise(quota.whole)
     return (
-        sized.join(broadcast_if_small(decided), key, "left")
+        look_up(sized, decided, key, spread_by="doc_id", how="left")
         .withColumns({"source_size": quota.source_size, "target": quota.target, "copies": copies.cast("int")})
         .drop(key, plan)
     )

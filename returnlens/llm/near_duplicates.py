@@ -24,7 +24,7 @@ from returnlens.llm.alignment import within_edits
 from returnlens.llm.batches import GOLDEN, as_lists, as_numpy, scramble, window_hashes
 from returnlens.llm.components import connected_components, contract, relabel
 from returnlens.llm.expressions import text_or_empty
-from returnlens.llm.tables import Store, broadcast_if_small, keep, numbered, scratch, unused_name
+from returnlens.llm.tables import Store, broadcast_if_small, keep, look_up, numbered, salted_join, scratch, unused_name
 from returnlens.session import shuffle_partitions
 
 # Texts meet in tiles of about this many words by this many. A text's sketches count as some words too.
@@ -100,7 +100,7 @@ def group_near_duplicates(
         involved = texts.join(broadcast_if_small(store(circles.select("node").distinct())), "node")
         profiles = store(involved.select("node", _profile(sketcher).alias("it")).select("node", "it.*"))
 
-        early = connected_components(store(_leader_links(circles, profiles, min_similarity)), store)
+        early = connected_components(store(_leader_links(circles, profiles, min_similarity, store)), store)
         placed = store(relabel(circles.withColumn("group", F.col("node")), "group", early))
         links = _remaining_links(placed, profiles, min_similarity, store)
         late = connected_components(store(contract(links, early)), store)
@@ -137,8 +137,12 @@ def _max_edits(longer: np.ndarray, min_similarity: float) -> np.ndarray:
     return ((1 - min_similarity) * longer + 1e-6).astype(int)
 
 
-def _leader_links(circles: DataFrame, profiles: DataFrame, min_similarity: float) -> DataFrame:
-    """Try each text against the leader that it meets most often, and against the first that it meets at all."""
+def _leader_links(circles: DataFrame, profiles: DataFrame, min_similarity: float, store: Store) -> DataFrame:
+    """Try each text against the leader that it meets most often, and against the first that it meets at all.
+
+    A leader's words are copied to all its followers. Spark sees only their ids and would not split that
+    work, so a leader with many of them is salted.
+    """
 
     def align(first: pa.BinaryScalar, second: pa.BinaryScalar) -> bool:
         a, b = np.frombuffer(first.as_buffer(), np.uint32), np.frombuffer(second.as_buffer(), np.uint32)
@@ -150,9 +154,9 @@ def _leader_links(circles: DataFrame, profiles: DataFrame, min_similarity: float
 
     leaders = F.array(F.min_by("leader", F.struct(-F.size("places"), "leader")), F.min("leader"))
     chosen = circles.where(F.col("node") != F.col("leader")).groupBy("node").agg(leaders.alias("leaders"))
+    trials = store(chosen.select(F.explode(F.array_distinct("leaders")).alias("a"), F.col("node").alias("b")))
     return (
-        chosen.select(F.explode(F.array_distinct("leaders")).alias("a"), F.col("node").alias("b"))
-        .join(profiles.select("node", "words").toDF("a", "first").hint("merge"), "a")
+        salted_join(trials, profiles.select("node", "words").toDF("a", "first"), "a", spread_by="b")
         .join(profiles.select("node", "words").toDF("b", "second").hint("merge"), "b")
         .where(aligns.asNondeterministic()("first", "second"))
         .select("a", "b")
@@ -236,7 +240,7 @@ def _verdicts(grouped: DataFrame, store: Store) -> DataFrame:
     classes = grouped.groupBy("group").agg(F.min(precedence).alias("head"), F.count("*").alias("class_size"))
     head = F.col("head")
     verdict = F.struct(head.doc_id.alias("class_id"), "class_size", (head.node == F.col("node")).alias("kept"))
-    crowded = grouped.join(store(classes.where(F.col("class_size") > 1)), "group")
+    crowded = look_up(grouped, store(classes.where(F.col("class_size") > 1)), "group", spread_by="node")
     return crowded.select(F.col("node").alias("number"), verdict.alias("verdict"))
 
 

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from returnlens.functions.common import total
+from returnlens.session import shuffle_partitions
+from returnlens.sources.tables import literal_table
 from returnlens.workspace import new_folder
 
 BROADCAST_BYTES = 16 * 2**20
 
+# A hot key is cut into parts so small that this many of them make an average shuffle partition.
+_PARTS_PER_PARTITION = 4
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[..., DataFrame]
@@ -49,8 +54,35 @@ def numbered(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure a stored table and mark it for broadcast if it is small. A larger one is joined by shuffle."""
-    size = rows.agg(total(_bytes_of(F.struct("*"), rows.schema))).collect()[0][0]
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows.hint("merge")
+    return F.broadcast(rows) if _is_small(rows) else rows.hint("merge")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join with a stored table that has one row per key: by broadcast if it is small, and else by ``salted_join``."""
+    if _is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left shuffle join that cuts each hot key of ``rows`` into parts, and copies its row of ``table``.
+
+    The keys are counted first, so they should be cheap to read. A key is hot if it fills more than one
+    part, which bounds the hot keys and the copies by a multiple of the shuffle partitions. A row's part
+    follows from its ``spread_by`` column and its input partition, so a retried task deals it alike.
+    """
+    spark, hashed = rows.sparkSession, F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    code, parts, part = (unused_name(rows, wish) for wish in ("hot_key", "parts", "part"))
+    rows_per_part = 1 + rows.count() // (_PARTS_PER_PARTITION * shuffle_partitions(spark))
+    counted = rows.groupBy(hashed).agg(F.ceil(F.count("*") / rows_per_part).alias(parts))
+    hot = F.broadcast(literal_table(spark, counted.where(F.col(parts) > 1).collect(), f"{code} long, {parts} long"))
+
+    def with_part(side: DataFrame, value: Column) -> DataFrame:
+        return side.withColumn(code, hashed).join(hot, code, "left").withColumn(part, value).drop(code, parts)
+
+    dealt = with_part(rows, F.zeroifnull(F.pmod(F.xxhash64(F.spark_partition_id(), spread_by), parts)))
+    copied = with_part(table, F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(parts) - 1))))
+    return dealt.join(copied.hint("merge"), [key, part], how).drop(part)
 
 
 def unused_name(rows: DataFrame, wish: str) -> str:
@@ -72,6 +104,10 @@ def _write(rows: DataFrame, path: str, rows_per_file: int) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    return rows.agg(total(_bytes_of(F.struct("*"), rows.schema))).collect()[0][0] <= BROADCAST_BYTES
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType | BinaryType):
         return F.zeroifnull(F.octet_length(value)).cast("long") + 16
