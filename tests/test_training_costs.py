@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from returnlens.models import search
+from returnlens.models import search, trees
 from returnlens.models.classifiers import LinearModel
+from returnlens.models.rounds import RoundGrower
 from returnlens.models.training_data import with_vectors
 from returnlens.operators.oversampling import as_originals
 from tests import brute_force
@@ -28,3 +29,23 @@ def test_a_linear_model_saved_by_spark_ml_still_loads(spark, tmp_path):
     native.write().overwrite().save(str(tmp_path))
     loaded = LinearModel.load(spark, str(tmp_path)).coefficients()
     assert list(loaded.values()) == pytest.approx([native.intercept, *native.coefficients])
+
+
+@pytest.mark.parametrize("n_rows", [1, 300, 40_000])
+def test_boosting_by_subtraction_grows_the_same_tree_as_counting_every_node(n_rows):
+    draws, columns = np.random.default_rng(n_rows), np.array([0, 1, 3, 4, 5, 6, 8, 9])
+    bins = draws.integers(0, 64, (10, n_rows), dtype=np.uint8)
+    target, weight = draws.normal(size=n_rows) + (bins[3] > 30), draws.uniform(0.1, 0.5, n_rows)
+    expected = trees.grow(bins, target, weight, lambda _: columns[:, None], 7, penalty=1.0, min_weight=1.0)
+    tree, leaf = RoundGrower(bins).grow(trees.paired(target, weight), columns, 7)
+    shape = ["feature", "cut", "left", "n_rows"]
+    assert tree[shape].tolist() == expected[shape].tolist()
+    assert (tree["value"][leaf] == trees.predict(expected, bins, 7)).all()
+
+
+def test_a_boosted_tree_does_not_count_every_row_at_every_level(monkeypatch):
+    draws, counted, sum_by = np.random.default_rng(2), [], trees.sum_by
+    bins = draws.integers(0, 64, (10, 40_000), dtype=np.uint8)
+    monkeypatch.setattr(trees, "sum_by", lambda keys, *rest: counted.append(len(keys)) or sum_by(keys, *rest))
+    tree, _ = RoundGrower(bins).grow(trees.paired(bins.mean(axis=0) - 31.5, np.ones(40_000)), np.arange(10), 5)
+    assert len(tree) == 63 and sum(counted) < 0.5 * 5 * bins.size
