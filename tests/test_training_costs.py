@@ -1,16 +1,22 @@
 """Training moves and stores little, however many settings, folds and trees there are."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
+from returnlens import workspace
 from returnlens.models import search, trees
 from returnlens.models.classifiers import LinearModel
 from returnlens.models.rounds import RoundGrower
 from returnlens.models.training_data import with_vectors
 from returnlens.operators.oversampling import as_originals
+from returnlens.plans import resampling
 from tests import brute_force
 from tests.brute_force import Z
+from tests.tables import transaction, write_tables
 from tests.traffic import random_matrix, shuffled
 
 
@@ -49,3 +55,19 @@ def test_a_boosted_tree_does_not_count_every_row_at_every_level(monkeypatch):
     monkeypatch.setattr(trees, "sum_by", lambda keys, *rest: counted.append(len(keys)) or sum_by(keys, *rest))
     tree, _ = RoundGrower(bins).grow(trees.paired(bins.mean(axis=0) - 31.5, np.ones(40_000)), np.arange(10), 5)
     assert len(tree) == 63 and sum(counted) < 0.5 * 5 * bins.size
+
+
+def test_comparing_resamplers_leaves_no_tables_of_its_folds_behind(spark, tmp_path, monkeypatch):
+    workspace.shared_folder(spark)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "shared"))
+
+    def stored_tables() -> set[Path]:
+        folders = [tmp_path / "shared", Path(urlparse(spark.sparkContext.getCheckpointDir()).path)]
+        return {part.parent for folder in folders for part in folder.rglob("part-*")}
+
+    shop = [transaction(n, click_depth=n % 7, order_value_gbp=n / 2, returned=int(n % 3 == 0)) for n in range(90)]
+    before, cleanup = stored_tables(), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    comparison = resampling.resampling_comparison(spark, write_tables(tmp_path, shop_transactions=shop), n_folds=2)
+    assert [row.n_rows for row in comparison.collect()] == [90] * 3
+    assert 0 < len(stored_tables() - before) <= 5
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == cleanup
