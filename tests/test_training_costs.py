@@ -6,12 +6,14 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from returnlens import workspace
 from returnlens.models import search, trees
 from returnlens.models.classifiers import LinearModel
+from returnlens.models.learners import RandomForest
 from returnlens.models.rounds import RoundGrower
-from returnlens.models.training_data import with_vectors
+from returnlens.models.training_data import TrainingSet, with_vectors
 from returnlens.operators.oversampling import as_originals
 from returnlens.plans import resampling
 from tests import brute_force
@@ -71,3 +73,12 @@ def test_comparing_resamplers_leaves_no_tables_of_its_folds_behind(spark, tmp_pa
     assert [row.n_rows for row in comparison.collect()] == [90] * 3
     assert 0 < len(stored_tables() - before) <= 5
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == cleanup
+
+
+def test_cross_validation_does_not_shuffle_a_row_for_each_setting_and_grove(spark):
+    training = TrainingSet.of(random_matrix(spark, 6000).withColumn("fold", F.col("transaction_id") % 2))
+    settings = [RandomForest(20, 2), RandomForest(30, 3)]
+    with shuffled(spark) as traffic:
+        counts = RandomForest.score_folds(settings, training, 2, seed=1).groupBy("setting").count().collect()
+    assert dict(counts) == {0: 6000, 1: 6000}
+    assert traffic.rows < 6000
