@@ -82,3 +82,11 @@ def test_cross_validation_does_not_shuffle_a_row_for_each_setting_and_grove(spar
         counts = RandomForest.score_folds(settings, training, 2, seed=1).groupBy("setting").count().collect()
     assert dict(counts) == {0: 6000, 1: 6000}
     assert traffic.rows < 6000
+
+
+def test_scoring_by_a_forest_does_not_shuffle_the_rows_for_each_grove(spark):
+    rows = random_matrix(spark, 5000)
+    forest = RandomForest(80, 2).fit(TrainingSet.of(rows))
+    with shuffled(spark) as traffic:
+        assert forest.score(rows).where("score BETWEEN 0 AND 1").count() == 5000
+    assert traffic.rows < 3 * 5000
