@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from returnlens import workspace
 from returnlens.models import search, trees
 from returnlens.models.classifiers import LinearModel
-from returnlens.models.learners import RandomForest
+from returnlens.models.learners import Boosting, RandomForest
 from returnlens.models.rounds import RoundGrower
 from returnlens.models.training_data import TrainingSet, with_vectors
-from returnlens.operators.oversampling import as_originals
+from returnlens.operators.classes import deal_folds
+from returnlens.operators.oversampling import ROW_KEY, as_originals
 from returnlens.plans import resampling
 from tests import brute_force
 from tests.brute_force import Z
@@ -90,3 +91,14 @@ def test_scoring_by_a_forest_does_not_shuffle_the_rows_for_each_grove(spark):
     with shuffled(spark) as traffic:
         assert forest.score(rows).where("score BETWEEN 0 AND 1").count() == 5000
     assert traffic.rows < 3 * 5000
+
+
+def test_a_tree_search_deals_the_same_folds_without_shuffling_unused_features(spark):
+    rows = as_originals(random_matrix(spark, 200_000))
+    with shuffled(spark) as traffic:
+        result = search.search(rows, search.Grid.of(Boosting, n_folds=3, n_rounds=[1]), max_fit_rows=20_000)
+    assert result.n_rows == 200_000 and traffic.bytes < 200_000 * 8 * len(Z) / 2
+
+    whole = TrainingSet.of(deal_folds(rows, [3], ROW_KEY).withColumnRenamed("fold_of_3", "fold")).rows
+    lean = TrainingSet.in_folds(rows, 3, 42, 20_000, for_trees=True).rows
+    assert sorted(lean.collect()) == sorted(whole.where("draw < 0.1").collect())
