@@ -13,10 +13,11 @@ from returnlens.models import search, trees
 from returnlens.models.classifiers import LinearModel
 from returnlens.models.learners import Boosting, RandomForest
 from returnlens.models.rounds import RoundGrower
-from returnlens.models.training_data import TrainingSet, with_vectors
+from returnlens.models.training_data import SplitData, TrainingSet, with_vectors
 from returnlens.operators.classes import deal_folds
 from returnlens.operators.oversampling import ROW_KEY, as_originals
 from returnlens.plans import resampling
+from returnlens.sources.tables import read_transactions
 from tests import brute_force
 from tests.brute_force import Z
 from tests.tables import transaction, write_tables
@@ -102,3 +103,15 @@ def test_a_tree_search_deals_the_same_folds_without_shuffling_unused_features(sp
     whole = TrainingSet.of(deal_folds(rows, [3], ROW_KEY).withColumnRenamed("fold_of_3", "fold")).rows
     lean = TrainingSet.in_folds(rows, 3, 42, 20_000, for_trees=True).rows
     assert sorted(lean.collect()) == sorted(whole.where("draw < 0.1").collect())
+
+
+def test_splitting_leaves_no_shuffled_copy_of_the_rows_on_disk(spark, tmp_path):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    shop = [transaction(n, order_value_gbp=n**0.5, returned=n % 2) for n in range(20_000)]
+    transactions, before = read_transactions(spark, write_tables(tmp_path, shop_transactions=shop)), shuffle_files()
+    data = SplitData.of(transactions)
+    assert (data.train.count(), data.test.count()) == (16_000, 4000)
+    assert sum(file.stat().st_size for file in shuffle_files() - before if file.exists()) < 20_000
