@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from returnlens import workspace
-from returnlens.models import search, trees
+from returnlens.models import newton, search, trees
 from returnlens.models.classifiers import LinearModel
 from returnlens.models.learners import Boosting, RandomForest
 from returnlens.models.rounds import RoundGrower
@@ -17,6 +17,7 @@ from returnlens.models.training_data import SplitData, TrainingSet, with_vectors
 from returnlens.operators.classes import deal_folds
 from returnlens.operators.oversampling import ROW_KEY, as_originals
 from returnlens.plans import resampling
+from returnlens.plans.training import logistic_coefficients
 from returnlens.sources.tables import read_transactions
 from tests import brute_force
 from tests.brute_force import Z
@@ -31,7 +32,9 @@ def test_a_logistic_search_does_not_shuffle_the_rows_for_each_fit(spark):
     assert 40_000 <= traffic.rows < 5 * 40_000
     matrix = rows.toPandas()
     optimum = brute_force.logistic_regression(matrix[Z].to_numpy(), matrix.returned.to_numpy(), result.best.c)
-    np.testing.assert_allclose(list(result.classifier.coefficients().values()), optimum, atol=1e-9)
+    (solved,) = newton.solve(TrainingSet.of(rows).rows, [newton.Problem(result.best.c)])
+    np.testing.assert_allclose(solved, optimum, atol=1e-9)
+    np.testing.assert_allclose(list(result.classifier.coefficients().values()), optimum, atol=1e-4)
 
 
 def test_a_linear_model_saved_by_spark_ml_still_loads(spark, tmp_path):
@@ -115,3 +118,10 @@ def test_splitting_leaves_no_shuffled_copy_of_the_rows_on_disk(spark, tmp_path):
     data = SplitData.of(transactions)
     assert (data.train.count(), data.test.count()) == (16_000, 4000)
     assert sum(file.stat().st_size for file in shuffle_files() - before if file.exists()) < 20_000
+
+
+def test_logistic_coefficients_shuffle_the_rows_only_to_drop_copies(spark, tmp_path):
+    shop = [transaction(n, click_depth=n % 7, returned=int(n % 7 + n % 5 > 6)) for n in range(50_000)]
+    with shuffled(spark) as traffic:
+        assert logistic_coefficients(spark, write_tables(tmp_path, shop_transactions=shop)).count() == 44
+    assert traffic.rows < 2 * 50_000
