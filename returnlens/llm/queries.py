@@ -28,6 +28,7 @@ from returnlens.llm.toxicity import ToxicityModel
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 QUERY_EVERY = 50
+PASSAGE_WORDS = 51
 
 _DIGEST_ROWS = 512
 
@@ -76,14 +77,20 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much lies in 400-byte strings that occur elsewhere too, and a digest of the rest."""
+    """Per document, how much lies in 400-byte strings that occur elsewhere too, and a digest of the rest.
+
+    ``n_shared_words`` counts its words in passages of over 50 words that another document has too, removed or not.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     n_bytes = F.octet_length(text_or_empty()).cast("long")
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    n_shared_words = F.aggregate("shared_passages", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return remove_repeats(docs, report_words=PASSAGE_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_shared_words.alias("n_shared_words"),
     )
 
 

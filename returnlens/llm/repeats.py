@@ -5,8 +5,8 @@ sorted. An anchor is the minimizer of a stretch of text, so equal passages have
 phrases between anchors serve as the alphabet. Each window of the threshold's length belongs to its first
 anchor and contains that anchor's core: the phrases that all the anchor's windows cover.
 
-1. Rank the phrases, then sort pairs of ranks at doubling offsets and rerank them. A suffix leaves when
-   its rank is unique, or when it has passed the end of its core.
+1. Rank the suffixes by their head of two phrases, then sort pairs of ranks at doubling offsets and rerank
+   them. A suffix leaves when its rank is unique, or when it has passed the end of its core.
 2. Two windows are equal if their cores have one rank and the bytes on both sides agree. Comparing these
    flanks gives the repeats to the byte.
 
@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from returnlens.llm.batches import GOLDEN, as_bytes, as_numpy, ranges, regroup, scramble
 from returnlens.llm.expressions import let, text_or_empty
+from returnlens.llm.shared_words import shared_windows
 from returnlens.llm.tables import Store, broadcast_if_small, keep, numbered, scratch, unused_name
 
 # Suffixes of one rank are compared in parts of about this many, and parts are bundled up to this many.
@@ -49,40 +50,58 @@ _FLANK_SCHEMA = pa.schema(
 _WHOLE = -1
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, report_words: int | None = None) -> DataFrame:
     """Add ``spans`` and ``kept_bytes``: the maximal repeated runs of the UTF-8 text, and what they leave.
 
     A byte is removed if a string of ``min_bytes`` that covers it also starts anywhere else in the input,
     in the same text too, overlapping or not. All occurrences go, and no match crosses the end of a text.
     Spans have a ``start`` and an exclusive ``end`` in bytes, and may cut through a character.
 
+    With ``report_words``, also add ``shared_passages``: the maximal runs covered by that many consecutive
+    words that another row has too, however few bytes they take and however they are spaced. Their
+    ``start`` and exclusive ``end`` count words. They are only reported, and change nothing that is removed.
+
     Every row is returned and is a document of its own, whatever its id, so repeated rows repeat each
     other. A null text is empty, and texts of any length are read whole.
     """
     if min_bytes < 2:
         raise ValueError("A repeat has at least two bytes.")
+    if report_words is not None and report_words < 1:
+        raise ValueError("A passage has at least one word.")
     rows, data = numbered(docs), text_or_empty("row.text").cast("binary")
     texts = rows.select("number", data.alias("text")).where(F.octet_length("text") >= min_bytes)
     with scratch(docs.sparkSession, "repeats") as store:
         tied = _sort_suffixes(texts, min_bytes, store)
         spans = keep(_merge_windows(_repeated_windows(texts, tied, min_bytes, store), min_bytes), "repeat-spans")
 
-    found = F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType))
-    cuts = unused_name(docs, "cuts")
-    return (
-        rows.join(broadcast_if_small(spans), "number", "left")
-        .select("row.*", found.alias(cuts))
-        .withColumns({"spans": F.col(cuts), "kept_bytes": _without(text_or_empty().cast("binary"), F.col(cuts))})
-        .drop(cuts)
-    )
+    cuts, passages = unused_name(docs, "cuts"), unused_name(docs, "passages")
+    added = {"spans": F.col(cuts), "kept_bytes": _without(text_or_empty().cast("binary"), F.col(cuts))}
+    found = _attach(rows, spans, cuts)
+    if report_words is not None:
+        found = _attach(found, _shared_passages(rows, report_words), passages)
+        added["shared_passages"] = F.col(passages)
+    return found.select("row.*", *found.drop("number", "row").columns).withColumns(added).drop(cuts, passages)
+
+
+def _shared_passages(rows: DataFrame, min_words: int) -> DataFrame:
+    texts = rows.select("number", text_or_empty("row.text").alias("text"))
+    with scratch(rows.sparkSession, "shared-words") as store:
+        return keep(_merge_windows(shared_windows(texts, min_words, store), min_words), "shared-passages")
+
+
+def _attach(rows: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+    """Add each numbered row's ``spans`` under another name, as an empty array if it has none."""
+    or_none = F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType))
+    return rows.join(broadcast_if_small(spans), "number", "left").withColumn(name, or_none).drop("spans")
 
 
 @dataclass(frozen=True)
 class _Anchors:
-    """The anchors whose suffixes are sorted: where they are, where phrase and core end, and their windows."""
+    """The anchors whose suffixes are sorted: where they are, where phrase, head and core end, and their windows."""
 
     at: np.ndarray
     phrase_end: np.ndarray
+    head_end: np.ndarray
     core_end: np.ndarray
     core_phrases: np.ndarray
     first_window: np.ndarray
@@ -106,7 +125,7 @@ class _Anchors:
         own = _thin_periodic_runs(text, at, min_bytes)
         last = np.minimum(at.searchsorted(at[own] + core_bytes), len(at) - 1)
         windows = np.minimum(bounds[own + 1], len(text) - min_bytes + 1) - bounds[own]
-        return cls(at[own], at[own + 1], at[last], last - own, bounds[own], windows)
+        return cls(at[own], at[own + 1], at[np.minimum(own + 2, last)], at[last], last - own, bounds[own], windows)
 
 
 def _thin_periodic_runs(text: bytes, at: np.ndarray, min_bytes: int) -> np.ndarray:
@@ -134,7 +153,7 @@ def _sort_suffixes(texts: DataFrame, min_bytes: int, store_result: Store) -> Dat
         with scratch(texts.sparkSession, "phrases") as store_briefly:
             phrases = store_briefly(texts.mapInArrow(partial(_phrases, min_bytes=min_bytes), _SUFFIX_SCHEMA))
             ranked = store(phrases.join(store_briefly(_ties(phrases, ["rank"])), "rank"))
-        depth, settled = 1, []
+        depth, settled = 2, []
         while True:
             is_settled = F.col("core_phrases") <= depth
             suffix = F.struct("position", F.xxhash64(F.lit(depth), "rank").alias("core"), "peers")
@@ -185,15 +204,16 @@ def _repeated_windows(texts: DataFrame, tied: DataFrame, min_bytes: int, store:
     return matches.where("repeated").unionByName(across_parts).select("number", "start", "windows")
 
 
-def _merge_windows(runs: DataFrame, min_bytes: int) -> DataFrame:
-    in_order = Window.partitionBy("number").orderBy("start", "end")
+def _merge_windows(runs: DataFrame, width: int) -> DataFrame:
+    """Per text, the ``spans`` under the runs. Each ends as far as the runs had reached when the next one opens."""
+    in_order = Window.partitionBy("number").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    last_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        runs.withColumn("end", F.col("start") + F.col("windows") + (min_bytes - 1))
-        .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-        .withColumn("span", F.count_if("opens").over(in_order))
-        .groupBy("number", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        runs.withColumn("end", F.col("start") + F.col("windows") + (width - 1))
+        .select("number", "start", reached.alias("reached"), last_end.alias("last_end"))
+        .where(F.coalesce(F.col("start") > F.col("reached"), F.lit(True)))
+        .withColumn("end", F.coalesce(F.lead("reached").over(in_order), "last_end"))
         .groupBy("number")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
@@ -209,14 +229,14 @@ def _without(data: Column, spans: Column) -> Column:
 
 
 def _phrases(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A row per anchored suffix, ranked by the fingerprint of its first phrase."""
+    """A row per anchored suffix, ranked by the fingerprint of its head, seeded with its first phrase's length."""
     for batch in regroup(batches):
         core_phrases, ranks = [], []
         for text in batch["text"].to_pylist():
             anchors = _Anchors.of(text, min_bytes)
             core_phrases.append(anchors.core_phrases)
-            phrases = zip(anchors.at.tolist(), anchors.phrase_end.tolist())
-            ranks += [xxhash.xxh3_64_digest(text[start:end]) for start, end in phrases]
+            heads = zip(anchors.at.tolist(), anchors.phrase_end.tolist(), anchors.head_end.tolist())
+            ranks += [xxhash.xxh3_64_digest(text[start:end], middle - start) for start, middle, end in heads]
         counts = np.array([len(of_text) for of_text in core_phrases])
         yield pa.record_batch(
             {

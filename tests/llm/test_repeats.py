@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from returnlens.llm import queries, repeats
+from returnlens.llm import queries, repeats, shared_words
 from tests.llm.corpora import assert_passes_others_through, corpus, odd_rows, prose, table_rows
 
 
@@ -21,6 +21,18 @@ def by_counting_windows(texts: list[str | None], width: int) -> list[tuple[list[
     return results
 
 
+def by_counting_words(texts: list[str | None], width: int) -> list[list[tuple[int, int]]]:
+    split = [(text or "").encode().split() for text in texts]
+    windows = [[tuple(words[at : at + width]) for at in range(len(words) - width + 1)] for words in split]
+    holders, results = Counter(window for of_text in windows for window in set(of_text)), []
+    for of_text in windows:
+        spans = []
+        for at in (at for at, window in enumerate(of_text) if holders[window] > 1):
+            spans.append((spans.pop()[0] if spans and spans[-1][1] >= at else at, at + width))
+        results.append(spans)
+    return results
+
+
 def test_repeats_are_exact_to_the_byte_with_crowded_cores_and_odd_rows(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(repeats, "SUFFIXES_PER_PART", 3)
     monkeypatch.setattr(repeats, "SUFFIXES_PER_BUNDLE", 500)
@@ -58,12 +70,43 @@ def test_padding_has_fewer_suffixes_to_sort_than_prose(unit):
 
 def test_the_job_equals_counting_every_window(spark, small_data):
     docs = table_rows(small_data, "documents")
-    expected = []
-    for row, (spans, kept) in zip(docs, by_counting_windows([row["text"] for row in docs], 400)):
-        size = len(row["text"].encode())
-        expected.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    texts, expected = [row["text"] for row in docs], []
+    for row, (spans, kept), passages in zip(docs, by_counting_windows(texts, 400), by_counting_words(texts, 51)):
+        size, shared = len(row["text"].encode()), sum(end - start for start, end in passages)
+        expected.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), shared))
     assert sorted(queries.repeated_passages(spark, small_data).collect()) == sorted(expected)
 
 
+def test_the_job_reports_shared_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    passage, too_few, echo = prose(1, 51), prose(2, 50), prose(3, 51)
+    texts = [f"a {passage} b", passage.replace(" ", "\n"), f"c {too_few} d", too_few, f"{echo} e {echo}", None]
+    corpus(spark, [(n, text, None) for n, text in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in found] == [0] * len(texts)
+    assert [row.n_shared_words for row in found] == [51, 51, 0, 0, 0, 0]
+
+
+def test_shared_passages_are_exact_to_the_word_with_crowded_anchors_and_odd_rows(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(shared_words, "WINDOWS_PER_PART", 8)
+    monkeypatch.setattr(shared_words, "WINDOWS_PER_BUNDLE", 100)
+    draws, words = random.Random(7), prose(1, 900).split()
+    starts = [draws.randrange(len(words)) for _ in range(150)]
+    texts = [draws.choice([" ", "\t", " \r\n"]).join(words[at : at + draws.randint(9, 25)]) for at in starts]
+    texts += [" ".join(draws.choices("ab", [5, 1], k=60)) for _ in range(10)]
+    texts += ["x " * 12, " x" * 90, "y " * 90, "q " * 11, "q " * 11, "z\u00a0" * 30, "z\u00a0" * 30]
+    texts += ["w " * 11 + "_" * at + "!" + "_" * (25 - at) for at in [*range(26), 20]]
+    docs = corpus(spark, odd_rows() + [(7, text, None) for text in texts])
+    found = repeats.remove_repeats(docs, report_words=12).collect()
+
+    assert len(found) == len(odd_rows()) + len(texts)
+    assert [row.shared_passages for row in found] == by_counting_words([row.text for row in found], 12)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " ", "one two"]])
+def test_nothing_is_shared_without_enough_words(spark, texts):
+    found = repeats.remove_repeats(corpus(spark, [(1, text, None) for text in texts]), report_words=51).collect()
+    assert [row.shared_passages for row in found] == [[]] * len(texts)
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert repeats.remove_repeats(corpus(spark, [])).isEmpty()
